@@ -29,8 +29,13 @@ def is_present(c: Column) -> Column:
 
 
 def to_vector(arr: Column) -> Column:
-    """Dense vector from an array of doubles."""
-    return array_to_vector(arr)
+    """Dense vector from an array of doubles; null when the array or an element is null.
+
+    The guard is part of the expression, so it holds even where the optimizer
+    evaluates the conversion before a filter written earlier in the plan.
+    """
+    ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    return F.when(ok, array_to_vector(arr))
 
 
 def to_array(vec: Column) -> Column:

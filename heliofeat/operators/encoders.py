@@ -44,9 +44,14 @@ def restore_categories(df: DataFrame, index_col: str, out: str, labels: list[str
 
 def one_hot_pipeline(cols: list[str], drop_last: bool = True) -> list:
     """Indexer and one-hot stages for each column, outputs ``<col>_index`` and ``<col>_vec``."""
-    stages: list = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_index", stringOrderType="frequencyDesc"))
+    # One multi-column indexer learns every column's categories in a single pass.
+    stages: list = [
+        StringIndexer(
+            inputCols=list(cols),
+            outputCols=[f"{c}_index" for c in cols],
+            stringOrderType="frequencyDesc",
+        )
+    ]
     stages.append(
         OneHotEncoder(
             inputCols=[f"{c}_index" for c in cols],
