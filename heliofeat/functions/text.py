@@ -19,9 +19,15 @@ def words(text: Column) -> Column:
 
 
 def shingles(tokens: Column, n: int) -> Column:
-    """Distinct runs of ``n`` consecutive tokens, each joined by single spaces."""
-    k = F.size(tokens) - n + 1
-    starts = F.when(k > 0, F.sequence(F.lit(1), k)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(
-        F.transform(starts, lambda s: F.array_join(F.slice(tokens, s, n), " "))
-    )
+    """Distinct runs of ``n`` consecutive tokens, each joined by single spaces.
+
+    Built by zipping ``n`` shifted copies of the token array, so no per-element
+    lambda refers back to ``tokens``: if the optimizer inlines an expensive
+    ``tokens`` expression, it is evaluated ``n`` times per row, not once per
+    shingle.
+    """
+    names = [f"t{i}" for i in range(n)]
+    shifted = [F.slice(tokens, i + 1, F.greatest(F.size(tokens), F.lit(1))).alias(names[i]) for i in range(n)]
+    zipped = F.arrays_zip(*shifted)
+    complete = F.filter(zipped, lambda z: z[names[-1]].isNotNull())
+    return F.array_distinct(F.transform(complete, lambda z: F.concat_ws(" ", *[z[c] for c in names])))
