@@ -9,6 +9,7 @@ which the session names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,22 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder must be visible to every executor, because jobs write tables and
     stream checkpoints there that outlive a single task or executor.
+
+    In local mode every executor runs on this machine, so when the setting is
+    missing a new local folder is taken for the session; on a cluster the
+    setting is required.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return path
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        path = tempfile.mkdtemp(prefix="heliofeat-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
