@@ -39,8 +39,10 @@ def to_vector(arr: Column) -> Column:
 
 
 def to_array(vec: Column) -> Column:
-    """Array of doubles from a dense or sparse vector."""
-    return vector_to_array(vec)
+    """Array of doubles from a dense or sparse vector; null for a null vector."""
+    if isinstance(vec, str):
+        vec = F.col(vec)
+    return F.when(vec.isNotNull(), vector_to_array(vec))
 
 
 def vector_entries(
