@@ -11,21 +11,92 @@ from pyspark.ml.feature import UnivariateFeatureSelector
 from pyspark.ml.stat import ChiSquareTest, Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from heliofeat.operators.vectors import assemble
 
 
+def _matrix_rows(spark: SparkSession, cols: list[str], value) -> DataFrame:
+    rows = [(a, b, float(value(i, j))) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return spark.createDataFrame(rows, "col_a string, col_b string, value double")
+
+
+def average_ranks(df: DataFrame, col: str, out: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(col, out)``: each distinct value of ``col`` with its average 1-based rank.
+
+    Also returns the cached range-partitioned counts it is built on, which the
+    caller unpersists once the ranks have been used.
+
+    Counts per value are combined map-side; the running count below each value
+    is a distributed prefix sum: distinct values are range-partitioned, summed
+    within each partition, and offset by the totals of the partitions before
+    it (one number per partition reaches the driver).
+    """
+    spark = df.sparkSession
+    n_parts = partitions or spark.sparkContext.defaultParallelism
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(n_parts, col).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.persist()
+    ranged.count()
+    totals = {r["_part"]: r["_t"] for r in ranged.groupBy("_part").agg(F.sum("_n").alias("_t")).collect()}
+    offsets, acc = {}, 0
+    for part in sorted(totals):
+        offsets[part] = acc
+        acc += totals[part]
+    offset = F.element_at(F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]), F.col("_part"))
+    within = Window.partitionBy("_part").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.sum("_n").over(within) - F.col("_n")
+    return ranged.select(col, (offset + below + (F.col("_n") + 1) / 2.0).alias(out)), ranged
+
+
+def pearson_from_moments(df: DataFrame, cols: list[str]) -> list[list[float]]:
+    """Pearson correlation of every pair of columns in one aggregate pass.
+
+    Uses Spark's numerically stable population (co)variance aggregates; a
+    constant column gives NaN off the diagonal, and the diagonal is 1.0.
+    """
+    aggs = []
+    for i, a in enumerate(cols):
+        aggs.append(F.var_pop(a).alias(f"v{i}"))
+        for j in range(i + 1, len(cols)):
+            aggs.append(F.covar_pop(a, cols[j]).alias(f"c{i}_{j}"))
+    r = df.agg(*aggs).head()
+    out = [[1.0] * len(cols) for _ in cols]
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            vi, vj, c = r[f"v{i}"], r[f"v{j}"], r[f"c{i}_{j}"]
+            value = c / (vi * vj) ** 0.5 if vi and vj and vi > 0 and vj > 0 else float("nan")
+            out[i][j] = out[j][i] = value
+    return out
+
+
 def correlation_matrix(df: DataFrame, cols: list[str], method: str = "pearson") -> DataFrame:
     """``(col_a, col_b, value)`` rows of the Pearson or Spearman matrix of ``cols``.
 
-    Spearman correlates average ranks, so tied values share their rank. A
-    constant column gives NaN off the diagonal and 1.0 on it.
+    Pearson runs MLlib's correlation over the assembled columns. Spearman
+    correlates average ranks, so tied values share their rank: each column's
+    distinct values are ranked once and joined back (small rank tables are
+    broadcast by the adaptive planner). A constant column gives NaN off the
+    diagonal and 1.0 on it.
     """
-    vec = assemble(df.select(*cols), cols, "_features")
-    matrix = Correlation.corr(vec, "_features", method).head()[0].toArray()
-    rows = [(a, b, float(matrix[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame(rows, "col_a string, col_b string, value double")
+    spark = df.sparkSession
+    if method == "pearson":
+        vec = assemble(df.select(*cols), cols, "_features")
+        matrix = Correlation.corr(vec, "_features", method).head()[0].toArray()
+        return _matrix_rows(spark, cols, lambda i, j: matrix[i, j])
+    if method != "spearman":
+        raise ValueError(f"unknown correlation method {method!r}")
+    ranked = df.select(*cols)
+    built = [average_ranks(ranked, c, f"_r{i}") for i, c in enumerate(cols)]
+    try:
+        for c, (table, _) in zip(cols, built):
+            ranked = ranked.join(table, c, "left")
+        rank_cols = [f"_r{i}" for i in range(len(cols))]
+        matrix = pearson_from_moments(ranked.select(*rank_cols), rank_cols)
+    finally:
+        for _, cached in built:
+            cached.unpersist()
+    return _matrix_rows(spark, cols, lambda i, j: matrix[i][j])
 
 
 def chi_square(df: DataFrame, feature_cols: list[str], label_col: str) -> DataFrame:
