@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from heliofeat.sources import exports
 
 
-def export_file_stream(spark: SparkSession, landing: str, glob: str, files_per_batch: int = 10) -> DataFrame:
+def export_file_stream(spark: SparkSession, landing: str, glob: str, files_per_batch: int = 50) -> DataFrame:
     """``(file_name, value)`` of each export file landing in ``landing``."""
     stream = (
         spark.readStream.format("text")
