@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from heliofeat.functions.arrays import to_array, vector_entries
 from heliofeat.functions.keys import key_in_train
 from heliofeat.functions.text import shingles, words
+from heliofeat.functions.udf import token_count
 from heliofeat.operators import models, similarity, text
 from heliofeat.tables import read_table
 
@@ -90,8 +91,8 @@ def note_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = text.regex_tokens(ws, "text", "_rx")
     return both.select(
         "note_id",
-        F.size("_ws").cast("int").alias("n_whitespace"),
-        F.size("_rx").cast("int").alias("n_regex"),
+        token_count(F.col("_ws")).alias("n_whitespace"),
+        token_count(F.col("_rx")).alias("n_regex"),
     )
 
 
