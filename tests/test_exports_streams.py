@@ -183,3 +183,28 @@ def test_plans_stay_in_the_jvm(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_hourly_stream_drops_only_rows_over_six_hours_late(spark, workdir):
+    # Made-up deliveries for one station in the 10:00 hour (window ends 11:00).
+    rows = [
+        (1, 10, 1001, 1.0, "2026-06-01 10:00:00", 20.0, 100.0, "2026-06-01 10:00:05"),
+        (2, 10, 1001, 2.0, "2026-06-01 10:10:00", -9999.0, 300.0, "2026-06-01 17:00:00"),
+        (3, 10, 1001, 3.0, "2026-06-01 10:20:00", 22.0, float("nan"), "2026-06-01 17:00:01"),
+        (2, 10, 1001, 2.0, "2026-06-01 10:10:00", -9999.0, 300.0, "2026-06-01 17:00:00"),
+    ]
+    schema = ("reading_id long, sensor_id long, station_id long, pk double, read_at string, "
+              "temperature double, solarpower double, received_at string")
+    df = spark.createDataFrame(rows, schema)
+    df = (df.withColumn("read_at", F.to_timestamp_ntz("read_at"))
+            .withColumn("received_at", F.to_timestamp_ntz("received_at"))
+            .withColumn("time", F.lit("AM")).withColumn("rawdata", F.lit(0.1)))
+    landing, parts, cp = f"{workdir}/land", f"{workdir}/parts", f"{workdir}/cp"
+    df.limit(2).coalesce(1).write.parquet(landing, mode="append")
+    _drain(lambda: reading_streams.hourly_writer(reading_streams.delivery_stream(spark, landing, df.schema), parts, cp))
+    spark.createDataFrame(df.tail(2), df.schema).coalesce(1).write.parquet(landing, mode="append")
+    _drain(lambda: reading_streams.hourly_writer(reading_streams.delivery_stream(spark, landing, df.schema), parts, cp))
+    out = reading_streams.hourly_irradiance(spark, parts).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r.n_readings == 2 and r.avg_solarpower == 200.0 and r.max_solarpower == 300.0 and r.avg_temperature == 20.0
