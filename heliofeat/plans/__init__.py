@@ -1,0 +1 @@
+"""Jobs over the monitoring tables, each taking (spark, tables_dir)."""

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofeat.functions.arrays import is_complete_width, is_present, to_array, to_vector
+from heliofeat.functions.arrays import is_present, to_array, to_vector
 from heliofeat.functions.keys import key_split_label
 from heliofeat.operators import encoders, models, numeric, stats, vectors
 from heliofeat.tables import read_table

@@ -1,0 +1 @@
+"""Reading, typing and validating logger exports; the curated readings table."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs for deliveries, notes and export files."""
