@@ -23,7 +23,7 @@ def note_scoring_writer(
     schema: StructType,
     output_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
 ) -> DataStreamWriter:
     """Append ``(note_id, probability, prediction)`` of each new unreviewed note to ``output_dir``."""
     notes = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)

@@ -24,7 +24,7 @@ LATENESS = "6 hours"
 TEMPERATURE_ERROR_CODE = -9999.0
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
     """Deliveries landing in ``source_dir`` as a stream, oldest files first."""
     return (
         spark.readStream.schema(schema)
