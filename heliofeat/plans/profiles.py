@@ -1,6 +1,6 @@
 """Jobs over daily irradiance profiles (24 hourly Wh/m² values per sensor and day):
-scaling, norms, cosine transform, principal components, vector entries and
-similarity search.
+scaling, norms, cosine transform, principal components, vector entries,
+similarity search and the alarm-code vocabulary.
 
 Each job takes ``(spark, tables_dir)`` and reads ``daily_profiles``. Unless a job
 says otherwise it uses complete profiles: 24 values, none null or NaN.
@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.functions.arrays import is_complete_width, to_array, to_vector, vector_entries
-from heliofeat.operators import numeric, similarity, vectors
+from heliofeat.operators import numeric, similarity, text, vectors
 from heliofeat.tables import read_table
 
 HOURS = 24
@@ -160,3 +161,34 @@ d AS (SELECT profile_id, sqrt(list_sum(list_transform(range(24), lambda i:
         pow(h[i + 1] - 1000.0 * greatest(0.0, sin(pi() * (i - 5.5) / 12.0)), 2)))) AS distance FROM r)
 SELECT profile_id, distance FROM d ORDER BY distance, profile_id LIMIT 2
 """
+
+
+# Number of alarm codes kept in the alarm vocabulary.
+ALARM_VOCABULARY_SIZE = 5
+
+
+def profile_alarm_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per profile, how often each of the most common logger alarm codes was raised.
+
+    The vocabulary is the five codes with the largest total count among codes
+    raised on at least two profiles (ties by smaller code); repeats within a
+    day count, profiles without an alarm list are left out.
+    """
+    df = _profiles(spark, tables_dir).filter(F.col("alarm_codes").isNotNull()).select(
+        "profile_id",
+        F.transform(F.filter("alarm_codes", lambda c: c.isNotNull()), lambda c: F.lpad(c.cast("string"), 2, "0"))
+        .alias("_codes"),
+    )
+    vocab = text.top_terms(df, "profile_id", "_codes", ALARM_VOCABULARY_SIZE, 2)
+    model = CountVectorizerModel.from_vocabulary(vocab, inputCol="_codes", outputCol="_counts")
+    entries = vector_entries(model.transform(df), "_counts", ["profile_id"], "_pos", "count", drop_zeros=True)
+    codes = F.array(*[F.lit(int(c)) for c in vocab])
+    return entries.select("profile_id", codes[F.col("_pos")].alias("alarm_code"), "count")
+
+
+ALARM_VOCABULARY_SQL = """
+WITH t AS (SELECT profile_id, unnest(alarm_codes) AS code FROM daily_profiles WHERE alarm_codes IS NOT NULL),
+c AS (SELECT profile_id, code, count(*) AS n FROM t WHERE code IS NOT NULL GROUP BY profile_id, code),
+v AS (SELECT code FROM c GROUP BY code HAVING count(*) >= 2 ORDER BY sum(n) DESC, code LIMIT 5)
+SELECT c.profile_id, c.code AS alarm_code, c.n::DOUBLE AS count FROM c JOIN v USING (code)
+"""

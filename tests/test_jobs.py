@@ -42,6 +42,7 @@ EXACT = [
     (profiles.profile_vector_entries, profiles.VECTOR_ENTRIES_SQL),
     (profiles.profile_similarity_join, profiles.SIMILAR_DAYS_SQL),
     (profiles.profile_nearest_clear_sky, profiles.CLEAR_SKY_SQL),
+    (profiles.profile_alarm_vocabulary, profiles.ALARM_VOCABULARY_SQL),
     (notes.note_whitespace_tokens, notes.WHITESPACE_TOKENS_SQL),
     (notes.note_regex_tokens, notes.REGEX_TOKENS_SQL),
     (notes.note_token_counts, notes.TOKEN_COUNTS_SQL),
