@@ -63,7 +63,9 @@ def readings_dedup_writer(deliveries: DataFrame, output_dir: str, checkpoint_dir
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """Per station and clock hour of ``read_at``: mergeable partial aggregates of the
     rows that arrived no more than ``LATENESS`` after the hour ended."""
-    start = F.date_trunc("hour", F.col("read_at")).cast("timestamp_ntz")
+    t = F.col("read_at")
+    # Built from the wall-clock fields, so no session time zone is involved.
+    start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     end = start + F.expr("INTERVAL 1 HOUR")
     kept = batch.withColumn("window_start", start).filter(
         F.col("received_at") <= end + F.expr(f"INTERVAL {LATENESS}")
