@@ -372,14 +372,21 @@ def click_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit logistic regression, a depth-3 tree and a 20-tree forest on the same
-    training rows (persisted once) and report each model's held-out ROC AUC."""
+    training rows (persisted once) and report each model's held-out ROC AUC.
+
+    When one class is rare the tree is trained with balancing class weights
+    (see :func:`heliofeat.operators.models.balancing_weights`).
+    """
+    weights = models.balancing_weights(train, "label")
+    if weights is not None:
+        train = train.withColumn("_weight", weights)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train, n_test = train.count(), test.count()
         estimators = {
             "logistic": models.logistic(max_iter=10),
-            "decision_tree": models.decision_tree(max_depth=3),
+            "decision_tree": models.decision_tree(max_depth=3, weight_col="_weight" if weights is not None else None),
             "random_forest": models.random_forest(num_trees=20),
         }
         rows = [(name, n_train, n_test, _evaluate(est.fit(train), test)) for name, est in estimators.items()]

@@ -84,7 +84,7 @@ def test_click_models_beat_chance(spark, sf001):
     assert {r.model for r in res} == {"logistic", "decision_tree", "random_forest"}
     assert len({(r.n_train, r.n_test) for r in res}) == 1
     by = {r.model: r.auc for r in res}
-    assert by["logistic"] > 0.6 and by["random_forest"] > 0.6
+    assert by["logistic"] > 0.6 and by["random_forest"] > 0.6 and by["decision_tree"] > 0.55
 
 
 def test_logistic_bands_reproduce_click_rate(spark, sf001):

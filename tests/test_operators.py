@@ -337,3 +337,17 @@ def test_array_vector_roundtrip(spark):
     df = spark.createDataFrame([([1.0, float("nan"), -0.0],), (None,), ([1.0, None],)], "x array<double>")
     back = df.select(to_array(to_vector(F.col("x"))).alias("y")).collect()
     assert str(back[0].y) == str([1.0, float("nan"), -0.0]) and back[1].y is None and back[2].y is None
+
+
+def test_rare_class_tree_keeps_its_splits(spark):
+    from heliofeat.operators import models
+
+    # Made-up rows: class 1 is rare, and likelier where x is large.
+    rows = [(float(i % 10 == 0 and i > 50), Vectors.dense([float(i)])) for i in range(100)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    weights = models.balancing_weights(df)
+    assert weights is not None
+    tree = models.decision_tree(2, weight_col="_w").fit(df.withColumn("_w", weights))
+    assert tree.depth >= 1
+    balanced = spark.createDataFrame([(float(i % 2), Vectors.dense([float(i)])) for i in range(10)], ["label", "features"])
+    assert models.balancing_weights(balanced) is None
