@@ -104,7 +104,7 @@ def random_forest(num_trees: int = 20, seed: int = 42, features_col: str = "feat
     return RandomForestClassifier(featuresCol=features_col, labelCol=label_col, numTrees=num_trees, seed=seed)
 
 
-def positive_probability(scored: DataFrame, prob_col: str = "probability") -> F.Column:
+def positive_probability(prob_col: str = "probability") -> F.Column:
     """Probability of class 1 from a classifier's probability vector."""
     return vector_to_array(F.col(prob_col))[1]
 

@@ -148,7 +148,7 @@ def readings_halfday_scoring(spark: SparkSession, folder: str, tables_dir: str,
     scored = model.transform(vectors.assemble(readings.filter(ok), HALF_DAY_FEATURES, "features"))
     return scored.select(
         "reading_id",
-        models.positive_probability(None).alias("probability"),
+        models.positive_probability().alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
 

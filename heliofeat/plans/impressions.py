@@ -353,7 +353,7 @@ def _prepared_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def _evaluate(model, test: DataFrame) -> float:
-    scored = model.transform(test).select(models.positive_probability(None).alias("score"), "label")
+    scored = model.transform(test).select(models.positive_probability().alias("score"), "label")
     return models.roc_auc(scored, "score", "label")
 
 
@@ -410,7 +410,7 @@ def logistic_fit_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
         model = models.logistic(max_iter=300, tol=1e-10).fit(rows)
         scored = model.transform(rows)
         # At most ten bands: a model-sized result.
-        bands = models.probability_bands(scored, models.positive_probability(None), "label").collect()
+        bands = models.probability_bands(scored, models.positive_probability(), "label").collect()
     finally:
         rows.unpersist()
     return spark.createDataFrame(

@@ -258,7 +258,7 @@ def score_notes(model: PipelineModel, notes: DataFrame) -> DataFrame:
     scored = model.transform(notes)
     return scored.select(
         "note_id",
-        models.positive_probability(None).alias("probability"),
+        models.positive_probability().alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
 
@@ -281,7 +281,7 @@ def _held_out_auc(spark: SparkSession, pipeline: Pipeline, notes: DataFrame) ->
     try:
         n_train, n_test = train.count(), test.count()
         model = pipeline.fit(train)
-        scored = model.transform(test).select(models.positive_probability(None).alias("score"), "label")
+        scored = model.transform(test).select(models.positive_probability().alias("score"), "label")
         auc = models.roc_auc(scored, "score", "label")
     finally:
         train.unpersist()
