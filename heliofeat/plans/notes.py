@@ -3,8 +3,8 @@ vocabulary counts, TF-IDF, word vectors, near-duplicate search and the
 sensor-fault text classifier.
 
 Each job takes ``(spark, tables_dir)`` and reads ``station_notes``. ``fault`` is
-1 when a reviewer marked a note as reporting a sensor fault, 0 when not, and
-null while unreviewed.
+1 when a checked note was marked as reporting a sensor fault, 0 when not, and
+null while the note is unchecked (unreviewed).
 """
 
 from __future__ import annotations
