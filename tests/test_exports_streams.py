@@ -49,6 +49,7 @@ FILES = {
         "20.0,1.0,0.010,AM,1",
     ],
     "readme.csv": ["", "hello"],
+    "station_log.txt": ["# made-up free text", "not an export"],
 }
 FILE_IDS = {name: i + 1 for i, name in enumerate(sorted(FILES))}
 
@@ -113,6 +114,7 @@ def expected_status():
         ("pyranometer_pyr-1003_202606_c3.csv", 4): "header",
         ("pyr_PYR-0999_20260601_d4.csv", 1): "header", ("pyr_PYR-0999_20260601_d4.csv", 2): "unknown_station",
         ("readme.csv", 1): "empty", ("readme.csv", 2): "unknown_layout",
+        ("station_log.txt", 1): "unknown_layout", ("station_log.txt", 2): "unknown_layout",
     }
 
 
