@@ -351,3 +351,28 @@ def test_rare_class_tree_keeps_its_splits(spark):
     assert tree.depth >= 1
     balanced = spark.createDataFrame([(float(i % 2), Vectors.dense([float(i)])) for i in range(10)], ["label", "features"])
     assert models.balancing_weights(balanced) is None
+
+
+def test_threshold_joins_with_a_third_of_rows_in_one_copy_group(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(scale=10.0, size=(400, 8))
+    near = base[:50] + rng.normal(scale=0.3, size=(50, 8))
+    hot = np.repeat(base[:1], 225, axis=0)
+    points = np.vstack([base, near, hot])
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(points)], "id long, x array<double>")
+    got = {(r.a, r.b) for r in similarity.euclidean_threshold_join(df, "id", "x", 1.5, "a", "b").collect()}
+    d = np.linalg.norm(points[:, None, :] - points[None, :, :], axis=2)
+    exact = {(i, j) for i in range(len(points)) for j in range(i + 1, len(points)) if d[i, j] < 1.5}
+    assert got <= exact and len(got) >= 0.99 * len(exact)
+    assert len(exact) > 225 * 224 // 2
+
+    words_ = [f"w{i}" for i in range(60)]
+    sets = [sorted(rng.choice(words_, size=6, replace=False).tolist()) for _ in range(300)]
+    sets += [sets[0]] * 150
+    sdf = spark.createDataFrame([(i, s) for i, s in enumerate(sets)], "id long, s array<string>")
+    got_j = {(r.a, r.b) for r in similarity.jaccard_threshold_join(sdf, "id", "s", 0.6, "a", "b").collect()}
+    exact_j = {
+        (i, j) for i in range(len(sets)) for j in range(i + 1, len(sets))
+        if 1 - len(set(sets[i]) & set(sets[j])) / len(set(sets[i]) | set(sets[j])) < 0.6
+    }
+    assert got_j <= exact_j and len(got_j) >= 0.99 * len(exact_j)
