@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from heliofeat.functions.arrays import is_present, to_array, to_vector
 from heliofeat.functions.keys import key_split_label
 from heliofeat.operators import encoders, models, numeric, stats, vectors
-from heliofeat.tables import read_table
+from heliofeat.tables import fresh_dir, read_table
 
 SPLIT_SEED = 100
 TRAIN_SHARE = 0.7
@@ -144,10 +144,17 @@ def prepare(impressions: DataFrame) -> tuple[PipelineModel, DataFrame]:
     return model, prepared.drop(*drop)
 
 
+def write_prepared(prepared: DataFrame, path: str) -> DataFrame:
+    """Write the prepared table (source columns, ``label`` and ``features``) and read it back."""
+    prepared.write.mode("error").parquet(path)
+    return prepared.sparkSession.read.parquet(path)
+
+
 def impression_features_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label and numeric feature vector of each impression."""
+    """Label and numeric feature vector of each impression, from the written prepared table."""
     _, prepared = prepare(_impressions(spark, tables_dir))
-    return prepared.select("impression_id", "label", to_array("features").alias("features"))
+    table = write_prepared(prepared, fresh_dir(spark, "prepared-impressions"))
+    return table.select("impression_id", "label", to_array("features").alias("features"))
 
 
 def _indicator_cte(col: str) -> str:
