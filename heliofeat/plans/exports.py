@@ -18,7 +18,7 @@ from heliofeat.operators import models, vectors
 from heliofeat.plans.impressions import compare_classifiers
 from heliofeat.plans.readings import fit_summary
 from heliofeat.sources import exports
-from heliofeat.tables import fresh_dir, read_table
+from heliofeat.tables import fresh_dir, read_table, shared_dir
 
 FIVE_FIELD_TABLE = "pyranometer_exports"
 SIX_FIELD_TABLE = "pyranometer_monthly_exports"
@@ -104,8 +104,14 @@ def half_day_rows(rows: DataFrame) -> DataFrame:
 
 
 def split_half_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One seeded 70/30 split, with the label indexed on training rows only (AM 0, PM 1)."""
+    """One seeded 70/30 split, with the label indexed on training rows only (AM 0, PM 1).
+
+    The assembled rows are checkpointed to the shared folder first, so the
+    export files are parsed once and the split sees a stable partition layout.
+    """
     assembled = vectors.assemble(half_day_rows(rows), HALF_DAY_FEATURES, "features")
+    shared_dir(rows.sparkSession)
+    assembled = assembled.checkpoint(eager=True)
     train, test = assembled.randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=SPLIT_SEED)
     indexer = StringIndexer(
         inputCol="half_day", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
