@@ -139,6 +139,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint")
 
 
+def _sizes(sets: DataFrame) -> DataFrame:
+    """Size of each set and how many of its shingles no other set of the table has."""
+
+    def spread(batches):
+        for batch in batches:
+            nodes, packed = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(nodes, [len(p) // 8 for p in packed])), pa.array(np.frombuffer(b"".join(packed), np.int64))], ["node", "shingle"])
+
+    shared = sets.select("node", "shingles").mapInArrow(spread, "node bigint, shingle bigint").groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n"))
+    own = shared.where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    return sets.select("node", (F.length("shingles") / 8).alias("size")).join(own, "node", "left").fillna(0, ["own"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from every linked node: ``node``, ``component``.
 
@@ -183,9 +196,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Where a group of a rare shingle still spans several components, compare across them.
     labelled = members.select("shingle", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spanning = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_rows = saved(labelled.join(spanning, "shingle"), "open")
-    other = open_rows.select("shingle", F.col("node").alias("b"), F.col("component").alias("other"))
-    crossing = open_rows.join(other, "shingle").where("component < other").select(F.col("node").alias("a"), "b").distinct()
+    open_rows = labelled.join(spanning, "shingle")
+    sizes = _sizes(sets.join(open_rows.select("node").distinct(), "node", "left_semi"))
+    rarest = rare.join(sizes.select("node"), "node").groupBy("node").agg(F.collect_list("shingle").alias("rare"))
+    open_rows = saved(open_rows.join(sizes.join(rarest, "node"), "node"), "open")
+    # Two bounds settle most pairs of a large group without their full sets. Shingles that no other set
+    # has cannot be shared; and as similar sets differ in few places, they share many of their rarest
+    # shingles, not just one. A pair is taken up at the smallest of these.
+    one, two = open_rows.alias("one"), open_rows.alias("two")
+    most = F.least(F.col("one.size") - F.col("one.own"), F.col("two.size") - F.col("two.own"))
+    may_link = (F.col("one.component") < F.col("two.component")) & (100 * most >= percent * (F.col("one.size") + F.col("two.size") - most))
+    common = F.array_intersect("one.rare", "two.rare")
+    spare = F.least(F.size("one.rare") - F.col("one.size"), F.size("two.rare") - F.col("two.size"))
+    enough = F.size(common) >= spare + percent / (100 + percent) * (F.col("one.size") + F.col("two.size")) - 1e-6
+    same = (F.col("one.shingle") == F.col("two.shingle")) & may_link & enough & (F.array_min(common) == F.col("one.shingle"))
+    crossing = one.join(two, same).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
     found = components(links.union(_linked(crossing, sets, percent)))
 
     grouped = classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"), "node", "n").where("n > 1 or component < node")
