@@ -72,31 +72,22 @@ def decision_tree(
     return tree
 
 
-# Below this share of training rows, the rarer class is weighted up for trees.
-RARE_CLASS_SHARE = 1.0 / 3.0
-
-
-def balancing_weights(rows: DataFrame, label_col: str = "label") -> F.Column | None:
-    """Inverse-frequency class weights when the rarer of two classes is rare, else None.
+def balancing_weights(rows: DataFrame, label_col: str = "label") -> F.Column:
+    """Inverse-frequency class weights.
 
     MLlib merges sibling leaves that predict the same class. When one class is
     rare every leaf predicts the common one, so an unweighted tree collapses to
     its root and scores every row alike. Weighting each class by
-    ``rows / (2 * class rows)`` keeps the splits; within a fitted tree a leaf's
+    ``rows / (classes * class rows)`` keeps the splits; within a fitted tree a leaf's
     weighted class-1 probability orders leaves exactly as their plain
     class-1 rate does.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
-    if len(counts) != 2:
-        return None
     total = sum(counts.values())
-    if min(counts.values()) / total >= RARE_CLASS_SHARE:
-        return None
-    expr = None
+    weight = F.lit(1.0)
     for value, n in counts.items():
-        w = F.lit(total / (2.0 * n))
-        expr = F.when(F.col(label_col) == value, w) if expr is None else expr.when(F.col(label_col) == value, w)
-    return expr
+        weight = F.when(F.col(label_col) == value, total / (len(counts) * n)).otherwise(weight)
+    return weight
 
 
 def random_forest(num_trees: int = 20, seed: int = 42, features_col: str = "features", label_col: str = "label") -> RandomForestClassifier:

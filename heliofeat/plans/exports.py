@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.functions.arrays import is_present
+from heliofeat.functions.keys import key_in_train
 from heliofeat.operators import models, vectors
 from heliofeat.plans.impressions import compare_classifiers
 from heliofeat.plans.readings import fit_summary
@@ -104,17 +105,18 @@ def half_day_rows(rows: DataFrame) -> DataFrame:
 
 
 def split_half_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One seeded 70/30 split, with the label indexed on training rows only (AM 0, PM 1).
+    """A 70/30 split by a hash of each line's place, with the label AM 0 and PM 1.
 
-    The assembled rows are checkpointed to the shared folder first, so the
-    export files are parsed once and the split sees a stable partition layout.
+    The split does not depend on how the rows are partitioned. The assembled rows
+    are checkpointed to the shared folder, so the export files are parsed once.
     """
     assembled = vectors.assemble(half_day_rows(rows), HALF_DAY_FEATURES, "features")
     shared_dir(rows.sparkSession)
     assembled = assembled.checkpoint(eager=True)
-    train, test = assembled.randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=SPLIT_SEED)
+    in_train = key_in_train(F.concat_ws(":", "file_id", "line_no"), SPLIT_SEED, TRAIN_SHARE)
+    train, test = assembled.filter(in_train), assembled.filter(~in_train)
     indexer = StringIndexer(
-        inputCol="half_day", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
+        inputCol="half_day", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="error"
     ).fit(train)
     return indexer.transform(train), indexer.transform(test)
 

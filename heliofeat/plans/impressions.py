@@ -120,7 +120,7 @@ FROM r JOIN c USING (country)
 def preparation_pipeline() -> Pipeline:
     """Indexers, one-hot encoders and assembly of the click features, as one unit."""
     stages = encoders.one_hot_pipeline(CATEGORICAL) + [
-        VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+        VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features", handleInvalid="keep")
     ]
     return Pipeline(stages=stages)
 
@@ -377,23 +377,22 @@ def click_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(n_train, n_test, auc)], "n_train bigint, n_test bigint, auc double")
 
 
-def compare_classifiers(spark: SparkSession, train: DataFrame, test: DataFrame) -> DataFrame:
+def compare_classifiers(spark: SparkSession, train: DataFrame, test: DataFrame, balance_tree: bool = False) -> DataFrame:
     """Fit logistic regression, a depth-3 tree and a 20-tree forest on the same
     training rows (persisted once) and report each model's held-out ROC AUC.
 
-    When one class is rare the tree is trained with balancing class weights
-    (see :func:`heliofeat.operators.models.balancing_weights`).
+    ``balance_tree`` trains the tree with balancing class weights, for labels of
+    which one class is rare (see :func:`heliofeat.operators.models.balancing_weights`).
     """
-    weights = models.balancing_weights(train, "label")
-    if weights is not None:
-        train = train.withColumn("_weight", weights)
+    if balance_tree:
+        train = train.withColumn("_weight", models.balancing_weights(train, "label"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train, n_test = train.count(), test.count()
         estimators = {
             "logistic": models.logistic(max_iter=10),
-            "decision_tree": models.decision_tree(max_depth=3, weight_col="_weight" if weights is not None else None),
+            "decision_tree": models.decision_tree(max_depth=3, weight_col="_weight" if balance_tree else None),
             "random_forest": models.random_forest(num_trees=20),
         }
         rows = [(name, n_train, n_test, _evaluate(est.fit(train), test)) for name, est in estimators.items()]
@@ -406,7 +405,7 @@ def compare_classifiers(spark: SparkSession, train: DataFrame, test: DataFrame)
 def click_classifier_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic, tree and forest click models compared by held-out ROC AUC."""
     train, test = _prepared_split(spark, tables_dir)
-    return compare_classifiers(spark, train, test)
+    return compare_classifiers(spark, train, test, balance_tree=True)
 
 
 def logistic_fit_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:

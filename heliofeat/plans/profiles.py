@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.functions.arrays import is_complete_width, to_array, to_vector, vector_entries
-from heliofeat.operators import numeric, similarity, text, vectors
+from heliofeat.operators import numeric, similarity, vectors
 from heliofeat.tables import read_table
 
 HOURS = 24
@@ -174,16 +174,16 @@ def profile_alarm_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raised on at least two profiles (ties by smaller code); repeats within a
     day count, profiles without an alarm list are left out.
     """
-    df = _profiles(spark, tables_dir).filter(F.col("alarm_codes").isNotNull()).select(
-        "profile_id",
-        F.transform(F.filter("alarm_codes", lambda c: c.isNotNull()), lambda c: F.lpad(c.cast("string"), 2, "0"))
-        .alias("_codes"),
-    )
-    vocab = text.top_terms(df, "profile_id", "_codes", ALARM_VOCABULARY_SIZE, 2)
-    model = CountVectorizerModel.from_vocabulary(vocab, inputCol="_codes", outputCol="_counts")
-    entries = vector_entries(model.transform(df), "_counts", ["profile_id"], "_pos", "count", drop_zeros=True)
-    codes = F.array(*[F.lit(int(c)) for c in vocab])
-    return entries.select("profile_id", codes[F.col("_pos")].alias("alarm_code"), "count")
+    return count_alarm_codes(_profiles(spark, tables_dir))
+
+
+def count_alarm_codes(profiles: DataFrame) -> DataFrame:
+    """Counts of the most common codes over a table ``(profile_id, alarm_codes)``."""
+    raised = profiles.select("profile_id", F.explode("alarm_codes").alias("alarm_code")).filter(F.col("alarm_code").isNotNull())
+    counts = raised.groupBy("profile_id", "alarm_code").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("alarm_code").agg(F.count(F.lit(1)).alias("profiles"), F.sum("n").alias("n")).filter("profiles >= 2")
+    common = totals.orderBy(F.desc("n"), "alarm_code").limit(ALARM_VOCABULARY_SIZE).select("alarm_code")
+    return counts.join(F.broadcast(common), "alarm_code").select("profile_id", "alarm_code", F.col("n").cast("double").alias("count"))
 
 
 ALARM_VOCABULARY_SQL = """

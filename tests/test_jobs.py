@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from heliofeat.operators import models
 from heliofeat.plans import exports, impressions, notes, profiles, readings
 from heliofeat.sources import curated, exports as export_source
 from tests.helpers import assert_same_rows
@@ -154,3 +155,23 @@ def test_export_lines_round_trip_types(spark, sf001):
         "file_id": "bigint", "line_no": "int", "temperature": "double", "solarpower": "double",
         "rawdata": "double", "time": "string", "pk": "double",
     }
+
+
+def test_alarm_codes_of_three_digits_stay_apart(spark):
+    rows = spark.createDataFrame([(1, [101, 102, 101]), (2, [101, 102, None]), (3, None), (4, [7])], "profile_id long, alarm_codes array<int>")
+    got = {tuple(r) for r in profiles.count_alarm_codes(rows).collect()}
+    assert got == {(1, 101, 2.0), (1, 102, 1.0), (2, 101, 1.0), (2, 102, 1.0)}
+
+
+def test_half_day_model_has_two_classes(spark):
+    # Made-up readings: afternoons are warmer.
+    rows = [(1, i, 10.0 + (i % 2) * 8 + i % 7, 100.0 + i, 1.0, " pm" if i % 2 else "AM", float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "file_id long, line_no int, temperature double, solarpower double, rawdata double, time string, pk double")
+    train, test = exports.split_half_day(df)
+    again, _ = exports.split_half_day(df.repartition(7))
+    assert {r.line_no for r in train.collect()} == {r.line_no for r in again.collect()}
+    assert train.count() + test.count() == 200
+    model = models.logistic(max_iter=10).fit(train)
+    assert model.numClasses == 2
+    scored = model.transform(test).select(models.positive_probability().alias("p"), "prediction").collect()
+    assert all((r.p > 0.5) == (r.prediction == 1.0) for r in scored)
