@@ -10,7 +10,9 @@ the runs, each weighted by how often it occurs.
 
 ``RADIUS`` lies more than four standard deviations above the distance expected at
 similarity 0.8. The benchmark is read in blocks of at most ``BLOCK_RUNS`` runs, each
-small enough to send to every executor; documents are never shuffled.
+small enough to send to every executor; only documents that share a run are
+read again for their windows. Rows are numbered by their place, so ``docs`` has to be
+a stored table or a plan without a shuffle.
 
 Defined results: words are runs of letters and digits, in any letter case; an item
 or text under five words is one run; null and empty texts and items match nothing.
@@ -70,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = saved(items.withColumn("_print", F.expr(SIMHASH.format(runs="_runs"))), "benchmark")
     total = items.agg(F.sum(F.size("_runs"))).first()[0] or 0
     parts = 1 + total // BLOCK_RUNS
-    texts = _with_runs(docs, [id_col], docs[text_col]).select(F.col(id_col).alias("_id"), F.col("_runs").alias("_text_runs"))
+    texts = docs.select(F.monotonically_increasing_id().alias("_row"), docs[id_col].alias("_id"), docs[text_col].alias("_text"))
     found = [_leaks(texts, items.where(F.pmod(F.xxhash64("item_id", "_runs"), F.lit(parts)) == part), similarity) for part in range(parts)]
     return reduce(DataFrame.union, found).withColumnRenamed("_id", id_col)
 
@@ -78,10 +80,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def _leaks(texts: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Leaks of a part of the benchmark that fits into memory."""
     anchors = items.select("item_id", F.size("_runs").alias("_size"), F.posexplode("_runs").alias("_place", "_run"))
-    # The outer form keeps the optimizer from filtering by the array's size below, which would compute the runs word by word again.
-    shared = texts.select("_id", "_text_runs", F.posexplode_outer("_text_runs").alias("_at", "_run")).join(F.broadcast(anchors), "_run")
+    # Only the runs travel through these explodes, never a text's whole array beside each of them. The outer
+    # form keeps the optimizer from filtering by the array's size, which would compute the runs word by word again.
+    runs = _with_runs(texts, ["_row"], texts["_text"]).select("_row", F.posexplode_outer("_runs").alias("_at", "_run"))
     begin = F.greatest(F.col("_at") - F.col("_place"), F.lit(0))
-    windows = shared.select("_id", "item_id", begin.alias("begin"), F.slice("_text_runs", begin + 1, F.col("_size")).alias("_window")).distinct()
+    places = runs.join(F.broadcast(anchors), "_run").select("_row", "item_id", begin.alias("begin"), "_size").distinct()
+    wanted = places.groupBy("_row").agg(F.collect_list(F.struct("item_id", "begin", "_size")).alias("_places"))
+
+    matched = _with_runs(texts.join(wanted, "_row"), ["_id", "_places"], F.col("_text"))
+    cut = F.transform("_places", lambda p: F.struct(p["item_id"].alias("item_id"), p["begin"].alias("begin"), F.slice("_runs", p["begin"] + 1, p["_size"]).alias("_window")))
+    windows = matched.select("_id", F.explode_outer(F.when(F.size("_runs") > 0, cut)).alias("_w")).select("_id", "_w.*").distinct()
     windows = windows.withColumn("_window_print", F.expr(SIMHASH.format(runs="_window")))
 
     left = windows.select("*", _blocks("_window_print").alias("_block"))
