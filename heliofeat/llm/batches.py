@@ -3,7 +3,7 @@
 Spark hands Python workers up to ``spark.sql.execution.arrow.maxRecordsPerBatch``
 rows at once, however long their texts are. ``map_texts`` cuts each batch into
 pieces of limited text size and yields one result batch per piece, so a worker
-holds the results of a few megabytes of text (or of one longer text) at a time.
+holds the results of about a megabyte of text (or of one longer text) at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECE_CHARS = 2_000_000
+PIECE_CHARS = 500_000
 
 
 def pieces(texts: list[str], limit: int = PIECE_CHARS) -> Iterator[tuple[int, int]]:

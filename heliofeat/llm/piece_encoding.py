@@ -34,7 +34,7 @@ from heliofeat.llm.batches import map_texts
 from heliofeat.tables import read_table
 
 MARK = "▁"
-CACHED_STRETCHES = 500_000
+CACHED_STRETCHES = 200_000
 LONGEST_CACHED = 60
 USER_DEFINED, BYTE = 4, 6
 
