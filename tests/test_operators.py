@@ -23,40 +23,40 @@ def approx(a, b, tol=1e-6):
 # ---------------------------------------------------------------- statistics
 
 def test_correlation_matrices_with_constant_column(spark):
-    df = spark.createDataFrame(
-        [(1.0, 0.0, 0.0, -2.0), (4.0, 5.0, 0.0, 3.0), (6.0, 7.0, 0.0, 8.0), (9.0, 0.0, 0.0, 1.0)],
-        "a double, b double, c double, d double",
-    )
-    pearson = {(r.col_a, r.col_b): r.value for r in stats.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
-    assert approx(pearson[("a", "b")], 0.055641)
-    assert approx(pearson[("a", "d")], 0.400471)
-    assert approx(pearson[("b", "d")], 0.913596)
-    assert math.isnan(pearson[("a", "c")]) and pearson[("c", "c")] == 1.0
-    spearman = {
-        (r.col_a, r.col_b): r.value for r in stats.correlation_matrix(df, ["a", "b", "c", "d"], "spearman").collect()
-    }
-    assert approx(spearman[("a", "b")], 0.105409)
-    assert approx(spearman[("a", "d")], 0.4)
-    assert approx(spearman[("b", "d")], 0.948683)
+    rows = [(12.5, 310.0, 7.0, 3.1), (18.0, 640.0, 7.0, 2.2), (21.5, 590.0, 7.0, 6.4), (27.0, 905.0, 7.0, 5.0), (30.5, 870.0, 7.0, 9.3)]
+    df = spark.createDataFrame(rows, "temp double, solar double, fixed double, wind double")
+    names, varying = df.columns, [0, 1, 3]
+    values = np.array(rows)
+    ranks = values.argsort(0).argsort(0)
+    for method, data in (("pearson", values), ("spearman", ranks)):
+        got = {(r.col_a, r.col_b): r.value for r in stats.correlation_matrix(df, names, method).collect()}
+        expected = np.corrcoef(data[:, varying], rowvar=False)
+        for i, a in enumerate(varying):
+            for j, b in enumerate(varying):
+                if a != b:
+                    assert approx(got.get((names[a], names[b]), got.get((names[b], names[a]))), expected[i, j])
+        assert math.isnan(got[("temp", "fixed")]) and got[("fixed", "fixed")] == 1.0
 
 
 def test_chi_square_statistics_and_p_values(spark):
-    rows = [(0.0, 0.5, 10.0), (0.0, 1.5, 20.0), (1.0, 1.5, 30.0), (0.0, 3.5, 30.0), (0.0, 3.5, 40.0), (1.0, 3.5, 40.0)]
-    df = spark.createDataFrame(rows, "label double, f0 double, f1 double")
-    res = {r.feature: r for r in stats.chi_square(df, ["f0", "f1"], "label").collect()}
-    assert approx(res["f0"].statistic, 0.75) and res["f0"].dof == 2 and approx(res["f0"].p_value, 0.687289)
-    assert approx(res["f1"].statistic, 1.5) and res["f1"].dof == 3 and approx(res["f1"].p_value, 0.682270)
-
-
-def test_chi_square_selector_keeps_one_of_tied_positions(spark):
-    df = spark.createDataFrame(
-        [(Vectors.dense([0.0, 0.0, 18.0, 1.0]), 1.0), (Vectors.dense([0.0, 1.0, 12.0, 0.0]), 0.0),
-         (Vectors.dense([1.0, 0.0, 15.0, 0.1]), 0.0)],
-        ["features", "clicked"],
-    )
-    out = stats.select_by_chi_square(df, "features", "clicked", "sel", 1)
-    got = [tuple(to_list(r.sel)) for r in out.collect()]
-    assert got in ([(18.0,), (12.0,), (15.0,)], [(1.0,), (0.0,), (0.1,)])
+    # Faults by rain (two values) and by panel (three values), five readings a cell or fewer.
+    rows = [(1.0, 1.0, 0.0)] * 5 + [(1.0, 0.0, 1.0)] * 2 + [(0.0, 1.0, 2.0)] * 3 + [(0.0, 0.0, 0.0)] * 4 + [(0.0, 0.0, 1.0)] * 2
+    df = spark.createDataFrame(rows, "fault double, rain double, panel double")
+    res = {r.feature: r for r in stats.chi_square(df, ["rain", "panel"], "fault").collect()}
+    for name, place, dof in (("rain", 1, 1), ("panel", 2, 2)):
+        values, labels = sorted({r[place] for r in rows}), (0.0, 1.0)
+        table = np.array([[sum(r[0] == y and r[place] == v for r in rows) for v in values] for y in labels], float)
+        expected = table.sum(1, keepdims=True) * table.sum(0) / table.sum()
+        chi = ((table - expected) ** 2 / expected).sum()
+        p = math.erfc(math.sqrt(chi / 2)) if dof == 1 else math.exp(-chi / 2)
+        assert approx(res[name].statistic, chi) and res[name].dof == dof and approx(res[name].p_value, p)
+
+
+def test_chi_square_selector_keeps_the_dependent_position(spark):
+    rows = [(Vectors.dense([float(i % 3), float(i % 2), 4.0]), float(i % 2)) for i in range(24)]
+    df = spark.createDataFrame(rows, ["features", "fault"])
+    out = stats.select_by_chi_square(df, "features", "fault", "sel", 1)
+    assert all(to_list(r.sel) == [r.fault] for r in out.collect())
 
 
 def to_list(v):
@@ -65,15 +65,11 @@ def to_list(v):
 
 # ---------------------------------------------------------------- text
 
-SENTENCES = [(0, "Hi I heard about Spark"), (1, "I wish Java could use case classes"), (2, "Logistic,regression,models,are,neat")]
-
-
 def test_tokenizers_and_counts(spark):
-    df = spark.createDataFrame(SENTENCES, "id long, sentence string")
-    ws = text.whitespace_tokens(df, "sentence", "ws")
-    rx = text.regex_tokens(ws, "sentence", "rx")
-    got = {r.id: (len(r.ws), len(r.rx)) for r in rx.collect()}
-    assert got == {0: (5, 5), 1: (7, 7), 2: (1, 5)}
+    notes = [(10, "Dome cleaned before noon"), (11, "Cable,plug,fuse replaced"), (12, "Offset-drift;checked;again")]
+    df = spark.createDataFrame(notes, "id long, sentence string")
+    rx = text.regex_tokens(text.whitespace_tokens(df, "sentence", "ws"), "sentence", "rx")
+    assert {r.id: (len(r.ws), len(r.rx)) for r in rx.collect()} == {10: (4, 4), 11: (2, 4), 12: (1, 4)}
 
 
 def test_whitespace_tokens_keep_inner_and_leading_empties(spark):
@@ -89,10 +85,10 @@ def test_regex_tokens_split_accents_and_symbols(spark):
 
 
 def test_stop_words_removed_case_insensitively(spark):
-    df = spark.createDataFrame([(0, ["I", "saw", "the", "red", "balloon"]), (1, ["Mary", "had", "a", "little", "lamb"])],
+    df = spark.createDataFrame([(5, ["The", "logger", "was", "OFFLINE"]), (6, ["Replaced", "both", "O-rings", "and", "a", "seal"])],
                                "id long, raw array<string>")
     out = {r.id: r.f for r in text.remove_stop_words(df, "raw", "f").collect()}
-    assert out == {0: ["saw", "red", "balloon"], 1: ["Mary", "little", "lamb"]}
+    assert out == {5: ["logger", "OFFLINE"], 6: ["Replaced", "O-rings", "seal"]}
     assert len(text.english_stop_words()) == 181
 
 
@@ -104,7 +100,7 @@ def test_bigrams_lengths(spark):
 
 def test_hashed_counts_match_murmur3_buckets(spark):
     assert bucket("hello", 1000) == 889 and bucket("élan", 1000) == 468
-    tokens = ["hi", "i", "heard", "about", "spark", "", "spark"]
+    tokens = ["dome", "wet", "", "logger", "wet", "10:40"]
     df = spark.createDataFrame([(0, tokens)], "id long, t array<string>")
     counted = text.hashed_counts(df, "t", "c", num_features=20)
     entries = {r.position: r.value for r in vector_entries(counted, "c", ["id"]).collect()}
@@ -124,9 +120,9 @@ def test_idf_weights(spark):
 
 
 def test_vocabulary_ties_by_term(spark):
-    df = spark.createDataFrame([(0, ["a", "b", "c"]), (1, ["a", "b", "b", "c", "a"])], "id long, w array<string>")
-    assert text.top_terms(df, "id", "w", 3, 2) == ["a", "b", "c"]
-    assert text.top_terms(df, "id", "w", 2, 2) == ["a", "b"]
+    df = spark.createDataFrame([(0, ["wet", "dome", "wet"]), (1, ["dome", "wet", "fuse", "dome"]), (2, ["rust"])], "id long, w array<string>")
+    assert text.top_terms(df, "id", "w", 3, 2) == ["dome", "wet"]
+    assert text.top_terms(df, "id", "w", 1, 1) == ["dome"]
 
 
 def test_word_shingles(spark):
@@ -138,10 +134,10 @@ def test_word_shingles(spark):
 # ---------------------------------------------------------------- categories
 
 def test_string_index_frequency_then_code_point(spark):
-    df = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (3, "a"), (4, "a"), (5, "c"), (6, "B"), (7, "B")],
-                               "id long, category string")
+    panels = ["mono", "poly", "mono", "Mono", "thin-film", "poly", "mono", "Poly"]
+    df = spark.createDataFrame(list(enumerate(panels)), "id long, category string")
     model = encoders.fit_indexer(df, "category", "idx")
-    assert model.labels == ["a", "B", "c", "b"]
+    assert model.labels == ["mono", "poly", "Mono", "Poly", "thin-film"]
     restored = encoders.restore_categories(model.transform(df), "idx", "back")
     assert all(r.category == r.back for r in restored.collect())
 
@@ -154,57 +150,48 @@ def test_one_hot_drops_last_category(spark):
 
 
 def test_feature_hashing_width_and_totals(spark):
-    df = spark.createDataFrame([(2.2, True, "1", "foo"), (3.3, False, "2", "bar"), (4.4, False, "3", "baz"),
-                                (None, None, "4", None)], "real double, bool boolean, num string, string string")
-    out = encoders.hash_features(df, ["real", "bool", "num", "string"], "f")
-    rows = out.collect()
+    df = spark.createDataFrame([(31.5, True, "1017", "ios"), (12.25, False, "1020", "android"), (None, None, "1033", None)],
+                               "dwell double, returning boolean, station string, device string")
+    rows = encoders.hash_features(df, ["dwell", "returning", "station", "device"], "f").collect()
     assert rows[0].f.size == 262144
-    for r in rows[:3]:
-        assert approx(float(r.f.toArray().sum()), r.real + 3)
-    assert float(rows[3].f.toArray().sum()) == 1.0
+    assert [float(r.f.toArray().sum()) for r in rows] == [34.5, 15.25, 1.0]
 
 
 def test_formula_design(spark):
-    df = spark.createDataFrame([(7, "US", 18, 1.0), (8, "CA", 12, 0.0), (9, "NZ", 15, 0.0)],
+    df = spark.createDataFrame([(1, "DE", 6, 0.0), (2, "DE", 9, 1.0), (3, "AT", 21, 1.0), (4, "AT", 4, 0.0), (5, "DE", 13, 0.0)],
                                "id long, country string, hour long, clicked double")
     out = {r.id: (r.label, r.features) for r in encoders.formula_design(df, "clicked ~ country + hour", ["id"]).collect()}
-    assert out == {7: (1.0, [0.0, 0.0, 18.0]), 8: (0.0, [1.0, 0.0, 12.0]), 9: (0.0, [0.0, 1.0, 15.0])}
+    assert out == {1: (0.0, [1.0, 6.0]), 2: (1.0, [1.0, 9.0]), 3: (1.0, [0.0, 21.0]), 4: (0.0, [0.0, 4.0]), 5: (0.0, [1.0, 13.0])}
 
 
 # ---------------------------------------------------------------- numbers
 
 def test_binarize_and_bucketize(spark):
-    df = spark.createDataFrame([(0.1,), (0.8,), (0.5,), (None,), (float("nan"),)], "x double")
-    assert [r.b for r in numeric.binarize(df, "x", "b", 0.5).collect()] == [0.0, 1.0, 0.0, 0.0, 0.0]
-    df2 = spark.createDataFrame([(v,) for v in [-999.9, -0.5, -0.3, 0.0, 0.2, 999.9]], "x double")
-    splits = [float("-inf"), -0.5, 0.0, 0.5, float("inf")]
-    assert [r.b for r in numeric.bucketize(df2, "x", "b", splits).collect()] == [0.0, 1.0, 1.0, 2.0, 2.0, 3.0]
+    df = spark.createDataFrame([(119.9,), (120.0,), (120.1,), (None,), (float("nan"),)], "x double")
+    assert [r.b for r in numeric.binarize(df, "x", "b", 120.0).collect()] == [0.0, 0.0, 1.0, 0.0, 0.0]
+    df2 = spark.createDataFrame([(v,) for v in [-4.0, 0.0, 199.5, 200.0, 1350.0]], "x double")
+    assert [r.b for r in numeric.bucketize(df2, "x", "b", [float("-inf"), 0.0, 200.0, float("inf")]).collect()] == [0.0, 1.0, 1.0, 2.0, 2.0]
 
 
 def test_quantile_bins(spark):
-    df = spark.createDataFrame([(v,) for v in [18.0, 19.0, 8.0, 5.0, 2.2]], "hour double")
-    assert [r.b for r in numeric.quantile_bins(df, "hour", "b", 3).collect()] == [2.0, 2.0, 1.0, 1.0, 0.0]
+    df = spark.createDataFrame([(float(v),) for v in [31, 7, 22, 15, 11, 27]], "temp double")
+    assert [r.b for r in numeric.quantile_bins(df, "temp", "b", 2).collect()] == [1.0, 0.0, 1.0, 1.0, 0.0, 1.0]
 
 
 def test_impute_mean_and_median(spark):
     nan = float("nan")
-    df = spark.createDataFrame([(1.0, nan), (2.0, nan), (nan, 3.0), (4.0, 4.0), (5.0, 5.0), (None, None)],
-                               "a double, b double")
-    mean = numeric.impute(df, ["a", "b"], "mean").collect()
-    assert mean[2].a == 3.0 and mean[0].b == 4.0 and mean[5].a == 3.0
-    median = numeric.impute(df, ["a", "b"], "median").collect()
-    assert median[2].a == 2.0 and median[0].b == 4.0
+    df = spark.createDataFrame([(10.0, 600.0), (nan, 640.0), (14.0, nan), (30.0, None)], "temp double, solar double")
+    mean = numeric.impute(df, ["temp", "solar"], "mean").collect()
+    assert mean[1].temp == 18.0 and mean[2].solar == mean[3].solar == 620.0
+    assert numeric.impute(df, ["temp", "solar"], "median").collect()[1].temp == 14.0
 
 
 def test_min_max_and_max_abs_scaling(spark):
-    df = spark.createDataFrame([([1.0, 0.1, -1.0],), ([2.0, 1.1, 1.0],), ([3.0, 10.1, 3.0],), ([3.0, 10.1, 3.0],)],
-                               "x array<double>")
-    mm = [r.s for r in numeric.scale_array(df, "x", "s", "min_max").collect()]
-    assert mm[0] == [0.0, 0.0, 0.0] and mm[1] == [0.5, 0.1, 0.5] and mm[2] == [1.0, 1.0, 1.0]
-    df2 = spark.createDataFrame([([1.0, 0.1, -8.0],), ([2.0, 1.0, -4.0],), ([4.0, 10.0, 8.0],), ([0.0, 0.0, 0.0],)],
-                                "x array<double>")
-    ma = [r.s for r in numeric.scale_array(df2, "x", "s", "max_abs").collect()]
-    assert np.allclose(ma[0], [0.25, 0.01, -1.0]) and np.allclose(ma[1], [0.5, 0.1, -0.5]) and ma[3] == [0.0, 0.0, 0.0]
+    data = np.array([[20.0, -5.0, 300.0], [25.0, 0.0, 900.0], [40.0, 15.0, 0.0]])
+    df = spark.createDataFrame([(row.tolist(),) for row in data], "x array<double>")
+    scaled = {how: [r.s for r in numeric.scale_array(df, "x", "s", how).collect()] for how in ("min_max", "max_abs")}
+    assert np.allclose(scaled["min_max"], (data - data.min(0)) / np.ptp(data, axis=0))
+    assert np.allclose(scaled["max_abs"], data / np.abs(data).max(0))
 
 
 def test_constant_position_scales_to_half(spark):
@@ -215,47 +202,37 @@ def test_constant_position_scales_to_half(spark):
 # ---------------------------------------------------------------- vectors
 
 def test_assemble_width_filter_and_slice(spark):
-    df = spark.createDataFrame([(18, 1.0, [0.0, 10.0, 0.5]), (12, 0.0, [1.0, 2.0]), (3, 1.0, None)],
+    df = spark.createDataFrame([(7, 0.0, [3.0, 1.5, 0.25]), (22, 1.0, [9.0, 4.5]), (15, 0.0, None)],
                                "hour long, mobile double, uf array<double>")
     vec = df.withColumn("v", to_vector(F.col("uf")))
     assembled = vectors.assemble(vec.filter(F.col("v").isNotNull()), ["hour", "mobile", "v"], "f")
-    assert [to_list(r.f) for r in assembled.collect()] == [[18.0, 1.0, 0.0, 10.0, 0.5], [12.0, 0.0, 1.0, 2.0]]
-    kept = vectors.keep_width(vec, "v", 3).collect()
-    assert [r.hour for r in kept] == [18]
-    sliced = df.select(vectors.slice_array(F.col("uf"), [1]).alias("s")).collect()
-    assert [r.s for r in sliced] == [[10.0], [2.0], [None]]
+    assert [to_list(r.f) for r in assembled.collect()] == [[7.0, 0.0, 3.0, 1.5, 0.25], [22.0, 1.0, 9.0, 4.5]]
+    assert [r.hour for r in vectors.keep_width(vec, "v", 3).collect()] == [7]
+    assert [r.s for r in df.select(vectors.slice_array(F.col("uf"), [1]).alias("s")).collect()] == [[1.5], [4.5], [None]]
 
 
 def test_vector_slicer_on_dense_and_sparse(spark):
-    df = spark.createDataFrame([(Vectors.sparse(3, {0: -2.0, 1: 2.3}),), (Vectors.dense([-2.0, 2.3, 0.0]),)], ["v"])
-    out = [to_list(r.s) for r in vectors.slice_vector(df, "v", "s", [1]).collect()]
-    assert out == [[2.3], [2.3]]
+    df = spark.createDataFrame([(Vectors.sparse(4, {2: 6.5}),), (Vectors.dense([1.0, 8.0, 0.5, 2.0]),)], ["v"])
+    assert [to_list(r.s) for r in vectors.slice_vector(df, "v", "s", [2]).collect()] == [[6.5], [0.5]]
 
 
 def test_normalize_weight_polynomial(spark):
-    df = spark.createDataFrame([(Vectors.dense([1.0, 0.5, -1.0]),), (Vectors.dense([0.0, 0.0, 0.0]),)], ["v"])
+    x, y = 3.0, 0.5
+    df = spark.createDataFrame([(Vectors.dense([x, y]),), (Vectors.dense([0.0, 0.0]),)], ["v"])
     l1 = [to_list(r.n) for r in vectors.normalize(df, "v", "n", 1.0).collect()]
-    assert np.allclose(l1[0], [0.4, 0.2, -0.4]) and l1[1] == [0.0, 0.0, 0.0]
-    linf = [to_list(r.n) for r in vectors.normalize(df, "v", "n", float("inf")).collect()]
-    assert np.allclose(linf[0], [1.0, 0.5, -1.0])
-    w = spark.createDataFrame([(Vectors.dense([1.0, 2.0, 3.0]),)], ["v"])
-    assert to_list(vectors.weight(w, "v", "w", [0.0, 1.0, 2.0]).first().w) == [0.0, 2.0, 6.0]
-    p = spark.createDataFrame([(Vectors.dense([2.0, 1.0]),), (Vectors.dense([3.0, -1.0]),)], ["v"])
-    terms = [to_list(r.t) for r in vectors.polynomial_terms(p, "v", "t", 3).collect()]
-    assert terms == [[2.0, 4.0, 8.0, 1.0, 2.0, 4.0, 1.0, 2.0, 1.0], [3.0, 9.0, 27.0, -1.0, -3.0, -9.0, 1.0, 3.0, -1.0]]
+    assert np.allclose(l1[0], [x / 3.5, y / 3.5]) and l1[1] == [0.0, 0.0]
+    assert np.allclose(to_list(vectors.normalize(df, "v", "n", float("inf")).first().n), [1.0, y / x])
+    assert to_list(vectors.weight(df, "v", "w", [10.0, 4.0]).first().w) == [30.0, 2.0]
+    terms = to_list(vectors.polynomial_terms(df, "v", "t", 3).first().t)
+    assert terms == [x, x**2, x**3, y, x * y, x**2 * y, y**2, x * y**2, y**3]
 
 
 def test_dct_matches_formula_and_keeps_length(spark):
-    x = [0.0, 1.0, -2.0, 3.0]
-    df = spark.createDataFrame([(Vectors.dense(x),)], ["v"])
-    got = to_list(vectors.cosine_transform(df, "v", "d").first().d)
+    x = [0.0, 210.0, 780.0, 655.0, 90.0]
+    got = to_list(vectors.cosine_transform(spark.createDataFrame([(Vectors.dense(x),)], ["v"]), "v", "d").first().d)
     n = len(x)
-    exp = [
-        (math.sqrt(1 / n) if k == 0 else math.sqrt(2 / n))
-        * sum(x[i] * math.cos(math.pi * (2 * i + 1) * k / (2 * n)) for i in range(n))
-        for k in range(n)
-    ]
-    assert np.allclose(got, exp) and np.allclose(got, [1.0, -1.148050, 2.0, -2.771639], atol=1e-6)
+    waves = [sum(v * math.cos(math.pi * (2 * i + 1) * k / (2 * n)) for i, v in enumerate(x)) for k in range(n)]
+    assert np.allclose(got, [w * math.sqrt((1 if k == 0 else 2) / n) for k, w in enumerate(waves)])
     assert approx(float(np.linalg.norm(got)), float(np.linalg.norm(x)))
 
 
@@ -290,19 +267,17 @@ def _brute_pairs(points, dist, threshold):
 
 
 def test_euclidean_join_finds_every_close_pair(spark):
-    pts = {0: [1.0, 1.0], 1: [1.0, -1.0], 2: [-1.0, -1.0], 3: [-1.0, 1.0],
-           4: [1.0, 0.0], 5: [-1.0, 0.0], 6: [0.0, 1.0], 7: [0.0, -1.0], 8: [1.0, 0.0], 9: [1.0, 0.0]}
+    # Two-hour profiles in steps of 20 Wh/m2, the last ones copies.
+    pts = {i: [20.0 * (i % 4), 20.0 * (i // 4)] for i in range(12)} | {12: [20.0, 20.0], 13: [20.0, 20.0]}
     df = spark.createDataFrame(list(pts.items()), "id long, x array<double>")
-    out = similarity.euclidean_threshold_join(df, "id", "x", 1.5, "a", "b", bucket_factor=4.0)
+    out = similarity.euclidean_threshold_join(df, "id", "x", 25.0, "a", "b", bucket_factor=4.0)
     got = {(r.a, r.b): r.distance for r in out.collect()}
-    exact = _brute_pairs(pts, lambda p, q: math.dist(p, q), 1.5)
-    assert set(got) == exact
-    assert got[(4, 8)] == 0.0 and got[(8, 9)] == 0.0 and approx(got[(0, 4)], 1.0)
+    assert set(got) == _brute_pairs(pts, lambda p, q: math.dist(p, q), 25.0)
+    assert got[(5, 12)] == got[(12, 13)] == 0.0 and approx(got[(0, 1)], 20.0)
 
 
 def test_jaccard_join_and_nearest(spark):
-    sets = {0: ["0", "1", "2"], 1: ["2", "3", "4"], 2: ["0", "2", "4"], 3: ["1", "3", "5"], 4: ["2", "3", "5"],
-            5: ["1", "2", "4"], 6: ["0", "1", "2"]}
+    sets = {i: [f"code{(i * i + k) % 7}" for k in range(2 + i % 3)] for i in range(6)} | {6: ["code0", "code1"]}
     df = spark.createDataFrame(list(sets.items()), "id long, s array<string>")
     out = similarity.jaccard_threshold_join(df, "id", "s", 0.6, "a", "b")
     got = {(r.a, r.b): r.distance for r in out.collect()}
@@ -312,10 +287,10 @@ def test_jaccard_join_and_nearest(spark):
         return 1 - len(a & b) / len(a | b)
 
     assert set(got) == _brute_pairs(sets, jd, 0.6)
-    assert got[(0, 6)] == 0.0 and approx(got[(1, 5)], 0.5)
-    key = F.array(F.lit("1"), F.lit("3"))
+    assert got[(0, 6)] == 0.0 and approx(got[(1, 4)], 0.5)
+    key = F.array(F.lit("code2"), F.lit("code3"))
     top = similarity.nearest(df, "id", similarity.jaccard_distance(F.col("s"), key), 2).collect()
-    assert [(r.id, round(r.distance, 6)) for r in top] == [(3, round(1 - 2 / 3, 6)), (0, 0.75)]
+    assert [(r.id, round(r.distance, 6)) for r in top] == [(3, 0.0), (1, round(1 / 3, 6))]
 
 
 def test_key_hash_is_md5_prefix(spark):
