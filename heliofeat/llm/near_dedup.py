@@ -197,7 +197,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     labelled = members.select("shingle", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spanning = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     open_rows = labelled.join(spanning, "shingle")
-    sizes = _sizes(sets.join(open_rows.select("node").distinct(), "node", "left_semi"))
+    # A set with too many shingles that no other open set has cannot be linked with any of them.
+    sizes = _sizes(sets.join(open_rows.select("node").distinct(), "node", "left_semi")).where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size"))
     rarest = rare.join(sizes.select("node"), "node").groupBy("node").agg(F.collect_list("shingle").alias("rare"))
     open_rows = saved(open_rows.join(sizes.join(rarest, "node"), "node"), "open")
     # Two bounds settle most pairs of a large group without their full sets. Shingles that no other set
