@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.llm.batches import map_texts
-from heliofeat.llm.storage import repeated_for_salts, salted, saved
+from heliofeat.llm.storage import bucketed, repeated_for_salts, salted, saved
 from heliofeat.llm.words import mixed, runs, split_words
 from heliofeat.tables import read_table
 
@@ -170,23 +170,8 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 85) -> DataFrame:
-    """The group of every row: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Two texts are linked when their shingle sets have at least ``percent`` per cent
-    of their union in common; a group is what links connect, named by its smallest id.
-    """
-    rows = saved(_signed(docs, id_col, text_col, words).withColumnRenamed(id_col, "id"), "signatures")
-    classes = rows.where("n_shingles > 0 and id is not null").groupBy("digest", "keys").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n"))
-    classes = saved(classes, "classes")
-
-    entries = classes.select("node", F.explode("keys").alias("key"))
-    met = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    partnered = saved(entries.join(met, "key").select("node").distinct().join(classes.select("node", "digest"), "node"), "partnered")
-    texts = docs.select(docs[id_col].alias("node"), docs[text_col].alias("text")).join(partnered.select("node"), "node", "left_semi")
-    sets = _sets(texts, "node", "text", words).join(partnered, ["node", "digest"], "left_semi").dropDuplicates(["node"])
-    sets = saved(sets.select("node", "shingles"), "shingles")
-
+def _components_of(sets: DataFrame, percent: int) -> DataFrame:
+    """Component of every set that is linked with another one."""
     rare = saved(_rare_shingles(sets, percent / 100), "rare")
     groups = rare.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
     members = saved(rare.join(groups, "shingle"), "groups")
@@ -200,19 +185,39 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A set with too many shingles that no other open set has cannot be linked with any of them.
     sizes = _sizes(sets.join(open_rows.select("node").distinct(), "node", "left_semi")).where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size"))
     rarest = rare.join(sizes.select("node"), "node").groupBy("node").agg(F.collect_list("shingle").alias("rare"))
-    open_rows = saved(open_rows.join(sizes.join(rarest, "node"), "node"), "open")
+    open_rows = open_rows.join(sizes.join(rarest, "node"), "node").withColumn("n_rare", F.size("rare"))
+    # A row carries only the rare shingles from its own one upwards.
+    open_rows = saved(open_rows.withColumn("rare", F.filter("rare", lambda s: s >= F.col("shingle"))), "open")
     # Two bounds settle most pairs of a large group without their full sets. Shingles that no other set
     # has cannot be shared; and as similar sets differ in few places, they share many of their rarest
-    # shingles, not just one. A pair is taken up at the smallest of these.
+    # shingles, not just one. A pair is taken up where exactly the needed number of them is left.
     one, two = open_rows.alias("one"), open_rows.alias("two")
     most = F.least(F.col("one.size") - F.col("one.own"), F.col("two.size") - F.col("two.own"))
     may_link = (F.col("one.component") < F.col("two.component")) & (100 * most >= percent * (F.col("one.size") + F.col("two.size") - most))
-    common = F.array_intersect("one.rare", "two.rare")
-    spare = F.least(F.size("one.rare") - F.col("one.size"), F.size("two.rare") - F.col("two.size"))
-    enough = F.size(common) >= spare + percent / (100 + percent) * (F.col("one.size") + F.col("two.size")) - 1e-6
-    same = (F.col("one.shingle") == F.col("two.shingle")) & may_link & enough & (F.array_min(common) == F.col("one.shingle"))
+    spare = F.least(F.col("one.n_rare") - F.col("one.size"), F.col("two.n_rare") - F.col("two.size"))
+    needed = F.greatest(F.lit(1), F.ceil(spare + percent / (100 + percent) * (F.col("one.size") + F.col("two.size")) - 1e-6))
+    same = (F.col("one.shingle") == F.col("two.shingle")) & may_link & (F.size(F.array_intersect("one.rare", "two.rare")) == needed)
     crossing = one.join(two, same).select(F.col("one.node").alias("a"), F.col("two.node").alias("b"))
-    found = components(links.union(_linked(crossing, sets, percent)))
+    return components(links.union(_linked(crossing, sets, percent)))
+
+
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, percent: int = 85) -> DataFrame:
+    """The group of every row: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Two texts are linked when their shingle sets have at least ``percent`` per cent
+    of their union in common; a group is what links connect, named by its smallest id.
+    """
+    rows = saved(_signed(docs, id_col, text_col, words).withColumnRenamed(id_col, "id"), "signatures")
+    classes = rows.where("n_shingles > 0 and id is not null").groupBy("digest", "keys").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n"))
+    classes = saved(classes, "classes")
+
+    entries = classes.select("node", F.explode("keys").alias("key"))
+    met = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    partnered = saved(entries.join(met, "key").select("node").distinct().join(classes.select("node", "digest"), "node"), "partnered")
+    texts = docs.select(docs[id_col].alias("node"), docs[text_col].alias("text")).join(partnered.select("node"), "node", "left_semi")
+    sets = _sets(texts, "node", "text", words).join(partnered, ["node", "digest"], "left_semi").dropDuplicates(["node"])
+    with bucketed(sets.select("node", "shingles"), "node", "shingles") as sets:
+        found = _components_of(sets, percent)
 
     grouped = classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"), "node", "n").where("n > 1 or component < node")
     joined = salted(rows.drop("keys"), F.col("id")).join(repeated_for_salts(grouped), ["digest", "_salt"], "left")

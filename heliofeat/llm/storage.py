@@ -7,6 +7,10 @@ costs only the tasks it ran.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,21 @@ def saved(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(table: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
+    """The same rows, stored in buckets of ``key``, so that joins on it do not shuffle them again.
+
+    The catalog knows the table inside the ``with`` block only.
+    """
+    spark, name = table.sparkSession, f"{purpose}_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table.write.bucketBy(buckets, key).option("path", fresh_dir(spark, purpose)).saveAsTable(name, format="parquet")
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def salted(rows: DataFrame, spread_by: Column) -> DataFrame:
     """Rows of the side in which one key may be frequent, spread over ``SALTS`` parts of each key."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
