@@ -8,13 +8,14 @@ holds the results of about a megabyte of text (or of one longer text) at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE_CHARS = 500_000
+PIECE_BYTES = 8_000_000
 
 
 def pieces(texts: list[str], limit: int = PIECE_CHARS) -> Iterator[tuple[int, int]]:
@@ -29,6 +30,16 @@ def pieces(texts: list[str], limit: int = PIECE_CHARS) -> Iterator[tuple[int, in
         yield begin, len(texts)
 
 
+def small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PIECE_BYTES``, or of one larger row."""
+    for batch in batches:
+        if batch.nbytes > PIECE_BYTES and batch.num_rows > 1:
+            half = batch.num_rows // 2
+            yield from small([batch.slice(0, half), batch.slice(half)])
+        else:
+            yield batch
+
+
 def map_texts(
     docs: DataFrame,
     text_col: str,

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofeat.llm.batches import map_texts
+from heliofeat.llm.batches import map_texts, small
 from heliofeat.llm.storage import bucketed, repeated_for_salts, salted, saved
 from heliofeat.llm.words import mixed, runs, split_words
 from heliofeat.tables import read_table
@@ -93,7 +93,7 @@ def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
 
     def count(batches):
         total = np.zeros(RARITY_BUCKETS, np.int64)
-        for batch in batches:
+        for batch in small(batches):
             packed = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
             total += np.bincount((packed % np.uint64(RARITY_BUCKETS)).astype(np.int64), minlength=RARITY_BUCKETS)
         found = np.flatnonzero(total)
@@ -105,7 +105,7 @@ def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
     shared = sets.sparkSession.sparkContext.broadcast(rarity)
 
     def pick(batches):
-        for batch in batches:
+        for batch in small(batches):
             nodes, rare = [], []
             for node, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shingles = np.frombuffer(packed, np.uint64)
@@ -122,7 +122,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets reach the similarity."""
 
     def check(batches):
-        for batch in batches:
+        for batch in small(batches):
             a, b = (batch.column(i).to_pylist() for i in (2, 3))
             good = []
             for x, y in zip(a, b):
@@ -143,7 +143,7 @@ def _sizes(sets: DataFrame) -> DataFrame:
     """Size of each set and how many of its shingles no other set of the table has."""
 
     def spread(batches):
-        for batch in batches:
+        for batch in small(batches):
             nodes, packed = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(nodes, [len(p) // 8 for p in packed])), pa.array(np.frombuffer(b"".join(packed), np.int64))], ["node", "shingle"])
 
