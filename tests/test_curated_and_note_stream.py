@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from heliofeat.plans import notes
@@ -33,7 +34,7 @@ def test_older_delivery_never_replaces_newer_and_reruns_change_nothing(spark, wo
     assert kept.time == " pm" and kept.temperature is None and str(kept.solarpower) == "nan"
 
 
-def test_streamed_note_scores_equal_batch_scores(spark, workdir):
+def test_restarted_stream_with_saved_model_scores_as_the_batch_does(spark, workdir):
     # Made-up technician notes; fault is null for the unreviewed ones.
     texts = [
         ("desiccant pink dome wet", 1), ("moisture inside the dome", 1), ("routine visit all fine", 0),
@@ -43,12 +44,13 @@ def test_streamed_note_scores_equal_batch_scores(spark, workdir):
     df = spark.createDataFrame([(i + 1, t, f) for i, (t, f) in enumerate(texts)], "note_id long, text string, fault int")
     df = df.withColumn("written_at", F.to_timestamp_ntz(F.lit("2026-06-01 10:00:00")))
     model = notes.fit_fault_classifier(df)
+    model.save(f"{workdir}/model")
     landing, out, cp = f"{workdir}/land", f"{workdir}/out", f"{workdir}/cp"
-    df.filter("note_id <= 5").coalesce(1).write.parquet(landing, mode="append")
-    q = note_streams.note_scoring_writer(spark, model, landing, df.schema, out, cp).trigger(availableNow=True).start()
+    df.filter("note_id <= 7").coalesce(1).write.parquet(landing, mode="append")
+    q = note_streams.note_scoring_writer(spark, PipelineModel.load(f"{workdir}/model"), landing, df.schema, out, cp).trigger(availableNow=True).start()
     q.awaitTermination()
-    df.filter("note_id > 5").coalesce(1).write.parquet(landing, mode="append")
-    q = note_streams.note_scoring_writer(spark, model, landing, df.schema, out, cp).trigger(availableNow=True).start()
+    df.filter("note_id > 7").coalesce(1).write.parquet(landing, mode="append")
+    q = note_streams.note_scoring_writer(spark, PipelineModel.load(f"{workdir}/model"), landing, df.schema, out, cp).trigger(availableNow=True).start()
     q.awaitTermination()
     streamed = {r.note_id: (r.probability, r.prediction) for r in spark.read.parquet(out).collect()}
     batch = {r.note_id: (r.probability, r.prediction) for r in notes.score_notes(model, notes.unreviewed(df)).collect()}
