@@ -18,6 +18,8 @@ the end exclusive. A random span that touches a span of a known format is droppe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +34,25 @@ HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
+# Letters from frequent to rare in written language. A random string is uniform over any
+# order, while words gather at the front of this one.
+LOWER = "enaistrohlducmgpbwfkvyzjqx"
+UPPER = LOWER.upper()
+DIGITS = "0123456789"
 # Alphabets by the smallest that holds every character of a string.
 ALPHABETS = {
-    "^[0-9]+$": "0123456789",
-    "^[0-9a-f]+$": "0123456789abcdef",
-    "^[0-9A-F]+$": "0123456789ABCDEF",
-    "^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "^[0-9]+$": DIGITS,
+    "^[0-9a-f]+$": DIGITS + "abcdef",
+    "^[0-9A-F]+$": DIGITS + "ABCDEF",
+    "^[a-z]+$": LOWER,
+    "^[A-Z]+$": UPPER,
+    "^[A-Z2-7]+$": UPPER + "234567",
+    "^[a-z0-9]+$": LOWER + DIGITS,
+    "^[A-Z0-9]+$": UPPER + DIGITS,
     "": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
+# Hexadecimal digits in groups, as in UUIDs. Dates and numbers in groups have no letter.
+GROUPED_HEX = "^(?=.*[a-fA-F])([0-9a-f-]+|[0-9A-F-]+)$"
 CELLS = 8
 CLASSES = 4
 LOWEST_P = 3000  # p-values are kept in hundredths of a power of ten, down to 1e-30
@@ -66,19 +79,38 @@ def upper_tail(z: Column) -> Column:
 
 def randomness(value: Column) -> Column:
     """Chance that a random string over the inferred alphabet does as badly in the battery's worst test."""
+    signs = F.when(value.rlike(GROUPED_HEX), F.replace(value, F.lit("-"), F.lit(""))).otherwise(value)
+    return _bound(signs, lambda text: _bound(_alphabet(text), lambda letters: _bound(_places(text, letters), lambda x: _worst_test(x, F.length(letters)))))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _alphabet(text: Column) -> Column:
     alphabet = F.lit(ALPHABETS[""])
     for pattern, letters in reversed([item for item in ALPHABETS.items() if item[0]]):
-        alphabet = F.when(value.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    size = F.length(alphabet)
-    places = F.transform(F.split(value, ""), lambda sign: (F.instr(alphabet, sign) - 0.5) / size)
-    return F.transform(F.array(places), _worst_test)[0]
+        alphabet = F.when(text.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+    return alphabet
 
 
-def _worst_test(x: Column) -> Column:
+def _places(text: Column, letters: Column) -> Column:
+    """Place of each character in the alphabet, between 0 and 1."""
+    return F.transform(F.split(text, ""), lambda sign: (F.instr(letters, sign) - 0.5) / F.length(letters))
+
+
+def _worst_test(x: Column, size: Column) -> Column:
     n = F.size(x).cast("double")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    cells = F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda cell: F.size(F.filter(x, lambda v: F.floor(v * CELLS) == cell)).cast("double"))
-    chi = total(F.transform(cells, lambda seen: (seen - n / CELLS) * (seen - n / CELLS))) / (n / CELLS)
+
+    def misfit(cell: Column) -> Column:
+        # The alphabet's size is seldom a multiple of CELLS, so some cells hold a letter more.
+        expected = n * (F.ceil((cell + 1) * size / CELLS - 0.5) - F.ceil(cell * size / CELLS - 0.5)) / size
+        seen = F.size(F.filter(x, lambda v: F.floor(v * CELLS) == cell))
+        return (seen - expected) * (seen - expected) / expected
+
+    chi = total(F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), misfit))
     spread = 2 / (9.0 * (CELLS - 1))
     uniform = upper_tail((F.pow(chi / (CELLS - 1), F.lit(1 / 3)) - (1 - spread)) / spread**0.5)
 

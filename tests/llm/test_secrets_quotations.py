@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import string
+import uuid
+from collections import Counter
 
 from pyspark.sql import Row
 
@@ -26,6 +28,26 @@ def test_known_formats_and_random_strings(spark):
     assert not any(found[65 + i] for i in range(200))
 
 
+def test_random_strings_of_every_alphabet(spark):
+    # All credentials here are generated for the test.
+    draw = random.Random(11)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = {"a-z0-9": lower + digits, "A-Z0-9": upper + digits, "a-z": lower, "A-Z": upper}
+    made = [(kind, "".join(draw.choices(letters, k=size))) for kind, letters in alphabets.items() for size in (24, 32, 40) for _ in range(40)]
+    made += [("uuid", str(uuid.UUID(int=draw.getrandbits(128), version=4))) for _ in range(40)]
+    made += [("UUID", str(uuid.UUID(int=draw.getrandbits(128), version=4)).upper()) for _ in range(40)]
+    words = ["station", "reading", "temperature", "inverter", "maintenance", "schedule", "irradiance", "output", "panel", "cleaning", "voltage", "report"]
+    join = ["", "-", "_", "/"]
+    plain = [("plain", join[i % 4].join(draw.sample(words, 5))) for i in range(600)]
+    plain += [("plain", "".join(draw.sample(words, 5)).upper()) for _ in range(100)]
+    plain += [("plain", "".join(draw.sample(words, 4)) + str(2000 + i % 30)) for i in range(100)]
+    rows = spark.createDataFrame([Row(doc_id=i, kind=kind, text=text) for i, (kind, text) in enumerate(made + plain)])
+    hits = Counter(r.kind for r in find_secrets(rows, ["kind"]).collect() if [s.kind for s in r.spans] == ["random"])
+    number = Counter(kind for kind, _ in made)
+    assert all(hits[kind] >= 0.85 * number[kind] for kind in number), hits
+    assert hits["plain"] <= 0.02 * len(plain), hits
+
+
 def test_quotations_link_to_the_first_author(spark):
     # Chat turns made up for the test.
     turns = [
