@@ -11,8 +11,8 @@ the runs, each weighted by how often it occurs.
 ``RADIUS`` lies more than four standard deviations above the distance expected at
 similarity 0.8. The benchmark is read in blocks of at most ``BLOCK_RUNS`` runs, each
 small enough to send to every executor; only documents that share a run are
-read again for their windows. Rows are numbered by their place, so ``docs`` has to be
-a stored table or a plan without a shuffle.
+read again for their windows. As that may be in another order, rows are known by a
+hash of id and text.
 
 Defined results: words are runs of letters and digits, in any letter case; an item
 or text under five words is one run; null and empty texts and items match nothing.
@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = saved(items.withColumn("_print", F.expr(SIMHASH.format(runs="_runs"))), "benchmark")
     total = items.agg(F.sum(F.size("_runs"))).first()[0] or 0
     parts = 1 + total // BLOCK_RUNS
-    texts = docs.select(F.monotonically_increasing_id().alias("_row"), docs[id_col].alias("_id"), docs[text_col].alias("_text"))
+    texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("_row"), docs[id_col].alias("_id"), docs[text_col].alias("_text"))
     found = [_leaks(texts, items.where(F.pmod(F.xxhash64("item_id", "_runs"), F.lit(parts)) == part), similarity) for part in range(parts)]
     return reduce(DataFrame.union, found).withColumnRenamed("_id", id_col)
 

@@ -17,8 +17,9 @@ one place. Its suffixes are partitioned by prefixes of growing length:
 Every group is counted by partial aggregation, so a passage that a third of all
 documents share is no large group anywhere.
 
-``docs`` is read more than once and its rows are numbered by their place, so it has
-to be a stored table or a plan without a shuffle.
+``docs`` is read more than once, possibly in another order or split each time, so its
+rows are known by a 64-bit hash of id and text. Rows that share both have the same
+passages.
 
 Defined results: words are kept unchanged; a null or empty text has no words;
 repeated rows are occurrences of their own.
@@ -52,7 +53,7 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _texts(batch: pa.RecordBatch):
-    """Row number, text and word hashes of each row, a limited amount of text at a time."""
+    """Place in the batch, key and words of each row, a limited amount of text at a time."""
     rows, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
     for begin, end in pieces(texts):
         words = split_words(texts[begin:end])
@@ -70,7 +71,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns the id, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by single spaces.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), docs[text_col].alias("text"), docs[id_col].alias("id"))
+    numbered = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("row"), docs[text_col].alias("text"), docs[id_col].alias("id"))
 
     def anchor(batches):
         for batch in batches:
@@ -100,7 +101,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         column.append(values)
             yield _batch(made, ["row", "first", "window", "repeated"])
 
-    differing = inner.where("differs").groupBy("row").agg(F.collect_list(F.struct("first", "count", "repeated")).alias("spans"))
+    differing = inner.where("differs").groupBy("row").agg(F.collect_set(F.struct("first", "count", "repeated")).alias("spans"))
     longer = numbered.select("row", "text").join(differing, "row").select("row", "text", "spans")
     longer = saved(longer.mapInArrow(extend, "row bigint, first bigint, window bigint, repeated bigint"), "suffixes")
     deep = longer.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
@@ -123,7 +124,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(places, pa.int64())), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], [id_col, "n_words", "n_removed", "kept_text"])
 
     covered = inner.where("repeated").select("row", "first", "count").union(single)
-    covered = covered.groupBy("row").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+    covered = covered.groupBy("row").agg(F.collect_set(F.struct("first", "count")).alias("spans"))
     texts = numbered.join(covered, "row", "left").select("row", "text", "spans", "id")
     return texts.mapInArrow(cut, f"`{id_col}` {dict(docs.select(docs[id_col]).dtypes)[id_col]}, n_words bigint, n_removed bigint, kept_text string")
 

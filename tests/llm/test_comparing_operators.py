@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from heliofeat.llm.decontamination import find_leaks
@@ -90,6 +91,30 @@ def test_benchmark_leaks(spark, docs):
     assert {(r.doc_id, r.item_id, r.begin) for r in found} == {(1000, 0, 1), (1001, 1, 9), (1003, 8, 0)}
 
 
+def _in_new_order(table):
+    """The table's rows, in another order each time they are read."""
+    def mix(batches):
+        for batch in batches:
+            order = list(range(batch.num_rows))
+            random.SystemRandom().shuffle(order)
+            yield batch.take(pa.array(order))
+
+    return table.coalesce(1).mapInArrow(mix, table.schema)
+
+
+def test_row_order_may_change_between_reads(spark):
+    draw = random.Random(3)
+    own = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    shared, item = own(50), own(30)
+    rows = [(i, f"{own(i)} {shared} {own(5)}" if i % 4 == 0 else f"{own(i)} {item}" if i % 4 == 1 else own(60)) for i in range(80)]
+    rows += [(100, twice := own(40)), (100, twice)]
+    docs = _in_new_order(spark.createDataFrame(rows, "doc_id long, text string"))
+    cut = remove_repeats(docs.where("doc_id % 4 != 1")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in cut) == [(i, 0 if i % 4 else 50) for i in range(80) if i % 4 != 1] + [(100, 40)] * 2
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin) for r in found) == [(i, i) for i in range(1, 80, 4)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert deduplicate(none, none["doc_id"] > 0).count() == group_near_duplicates(none).count() == remove_repeats(none).count() == 0
