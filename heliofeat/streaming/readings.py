@@ -1,15 +1,16 @@
 """Streaming jobs over gateway deliveries.
 
-Deliveries arrive as Parquet files in a landing folder, in arrival
-(``received_at``) order. Both jobs drop repeated deliveries of one transmission
-with Spark's ``dropDuplicatesWithinWatermark`` on ``reading_id``: repeats share
-every value, arrival time included, so a watermark on ``received_at`` bounds
-the deduplication state in time without ever missing a repeat. Progress lives
-in the checkpoint folder, so a stopped job resumes where it left off.
+Deliveries arrive as Parquet files in a landing folder, roughly in arrival
+(``received_at``) order; a file may land late. Repeated deliveries of one
+transmission share every value, arrival time included, so each micro-batch is
+compared with what was recorded for its own arrival dates. That finds every repeat
+however late it lands, without state that grows with the stream. Progress lives in
+the checkpoint folder, so a stopped job resumes where it left off.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from heliofeat.functions.arrays import is_present
 
-# How long a transmission id is remembered after its arrival.
-DEDUP_HORIZON = "1 hour"
+# Most files that a micro-batch writes for one arrival date.
+FILES_PER_DATE = 8
 # Rows arriving more than this long after their window's end are discarded.
 LATENESS = "6 hours"
 TEMPERATURE_ERROR_CODE = -9999.0
@@ -33,28 +34,45 @@ def delivery_stream(spark: SparkSession, source_dir: str, schema: StructType, fi
     )
 
 
-def distinct_transmissions(deliveries: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a transmission, keeping state only for ``DEDUP_HORIZON``.
+def _recorded(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, empty before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Watermarks need an instant, so the arrival wall-clock time is read as an
-    instant in the session time zone; repeats share it exactly either way.
+
+def new_transmissions(batch: DataFrame, recorded: DataFrame) -> DataFrame:
+    """One row per transmission of ``batch`` that is not in ``recorded``.
+
+    ``batch`` has the arrival date in ``arrived_on``, by which ``recorded`` is
+    partitioned; only the dates of the batch are read.
     """
-    cols = deliveries.columns
-    arrived = deliveries.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    deduped = arrived.withWatermark("_arrived", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["reading_id"])
-    return deduped.select(*cols)
+    dates = [row.arrived_on for row in batch.select("arrived_on").distinct().collect()]
+    same_dates = F.col("arrived_on").isin([date for date in dates if date is not None])
+    if None in dates:
+        same_dates = same_dates | F.col("arrived_on").isNull()
+    earlier = recorded.where(same_dates).select(F.col("reading_id").alias("_earlier"))
+    return batch.dropDuplicates(["reading_id"]).join(earlier, F.col("reading_id").eqNullSafe(F.col("_earlier")), "left_anti")
 
 
 def readings_dedup_writer(deliveries: DataFrame, output_dir: str, checkpoint_dir: str) -> DataStreamWriter:
     """Write each distinct transmission once to a Parquet table at ``output_dir``.
 
-    The file sink commits each micro-batch in its own log, so output survives
-    restarts without duplicates.
+    The table is partitioned by arrival date (``arrived_on``). A micro-batch that is
+    replayed after a failure adds only the transmissions its first run did not write.
     """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("arrived_on", F.to_date("received_at"))
+        new = new_transmissions(dated, _recorded(batch.sparkSession, output_dir, dated.schema))
+        spread = F.pmod(F.xxhash64("reading_id"), F.lit(FILES_PER_DATE))
+        new.repartition("arrived_on", spread).write.mode("append").partitionBy("arrived_on").parquet(output_dir)
+
     return (
-        distinct_transmissions(deliveries)
-        .writeStream.format("parquet")
-        .option("path", output_dir)
+        deliveries.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
@@ -86,15 +104,20 @@ def hourly_writer(deliveries: DataFrame, partials_dir: str, checkpoint_dir: str)
     """Stream distinct transmissions into per-batch partial aggregates.
 
     Each micro-batch overwrites its own ``batch_id=<n>`` folder, so a batch that
-    is replayed after a failure replaces, never doubles, its contribution.
+    is replayed after a failure replaces, never doubles, its contribution. The ids
+    of counted transmissions are kept by arrival date in the checkpoint folder.
     """
+    ids_dir = f"{checkpoint_dir}/transmissions"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hourly_partials(batch).write.mode("overwrite").parquet(f"{partials_dir}/batch_id={batch_id}")
+        dated = batch.withColumns({"arrived_on": F.to_date("received_at"), "batch": F.lit(batch_id).cast("long")})
+        ids = dated.select("reading_id", "batch", "arrived_on")
+        earlier = _recorded(batch.sparkSession, ids_dir, ids.schema).where(F.col("batch") < batch_id)
+        hourly_partials(new_transmissions(dated, earlier)).write.mode("overwrite").parquet(f"{partials_dir}/batch_id={batch_id}")
+        ids.write.mode("append").partitionBy("arrived_on").parquet(ids_dir)
 
     return (
-        distinct_transmissions(deliveries)
-        .writeStream.foreachBatch(write_batch)
+        deliveries.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -179,6 +180,22 @@ def test_dedup_stream_keeps_one_row_per_transmission(spark, workdir):
     assert sorted(r.reading_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
+def test_streams_keep_files_that_land_late(spark, workdir):
+    # Made-up deliveries: the second file arrived two hours before the first and repeats in the third.
+    schema = ("reading_id long, station_id long, read_at timestamp_ntz, temperature double, solarpower double, received_at timestamp_ntz")
+    at = lambda hour: datetime(2026, 6, 1, hour, 0, 5)
+    first, late = (1, 1001, at(12), 20.0, 100.0, at(12)), (2, 1001, at(10), 21.0, 50.0, at(10))
+    landing = f"{workdir}/land"
+    for rows in ([first], [late], [late, first, (3, 1001, at(13), 22.0, 70.0, at(13))], [late]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(landing, mode="append")
+        deliveries = lambda: reading_streams.delivery_stream(spark, landing, spark.read.parquet(landing).schema)
+        _drain(lambda: reading_streams.readings_dedup_writer(deliveries(), f"{workdir}/out", f"{workdir}/cp"))
+        _drain(lambda: reading_streams.hourly_writer(deliveries(), f"{workdir}/parts", f"{workdir}/hourly-cp"))
+    assert sorted(r.reading_id for r in spark.read.parquet(f"{workdir}/out").collect()) == [1, 2, 3]
+    hours = reading_streams.hourly_irradiance(spark, f"{workdir}/parts").collect()
+    assert sorted((r.window_start.hour, r.n_readings, r.avg_solarpower) for r in hours) == [(10, 1, 50.0), (12, 1, 100.0), (13, 1, 70.0)]
+
+
 def test_plans_stay_in_the_jvm(spark, sf001):
     jobs = [reading_jobs.regression_series, reading_jobs.solar_bucketize, reading_jobs.readings_impute_mean]
     for job in jobs:
