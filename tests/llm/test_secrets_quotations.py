@@ -65,3 +65,20 @@ def test_quotations_link_to_the_first_author(spark):
     assert [(got[1, t].thread, got[1, t].reply_to) for t in range(5)] == [(0, None), (1, None), (0, 0), (0, 2), (4, None)]
     assert got[1, 3].text == "We have those." and got[1, 3].n_linked == 2
     assert got[2, 0].text == ""
+
+
+def test_quoted_passages_and_sentences(spark):
+    # Chat turns made up for the test.
+    turns = [
+        (1, 0, "user", "The pump stops at noon. It restarts at two, when the panel cools. Why?\n\nmilk\nbread"),
+        (1, 1, "assistant", "> The pump stops at noon. It restarts\n> at two, when the panel cools. Why?\nHeat."),
+        (1, 2, "assistant", "> It restarts at two, when\n> the panel cools.\nAs designed."),
+        (1, 3, "user", "> From the manual: keep dry.\n>>> print(1)\n1"),
+        (1, 4, "user", "> Why? Nobody said this.\n\n> bread\nok"),
+    ]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {r.turn: (r.reply_to, r.text, r.n_quoted, r.n_linked) for r in order_replies(rows).collect()}
+    assert got[1] == (0, "Heat.", 2, 2)
+    assert got[2] == (0, "As designed.", 2, 2)
+    assert got[3] == (None, turns[3][3], 2, 0)
+    assert got[4] == (0, "> Nobody said this.\n\nok", 2, 2)
