@@ -23,6 +23,16 @@ def is_complete_width(arr: Column, width: int) -> Column:
     return (F.size(arr) == width) & has_no_missing(arr)
 
 
+def is_finite(c: Column) -> Column:
+    """True when a double value is a number other than NaN and the infinities."""
+    return F.coalesce(F.abs(c) < float("inf"), F.lit(False))
+
+
+def is_finite_width(arr: Column, width: int) -> Column:
+    """True for a non-null array of exactly ``width`` finite numbers."""
+    return (F.size(arr) == width) & F.forall(arr, is_finite)
+
+
 def is_present(c: Column) -> Column:
     """True when a double value is neither null nor NaN."""
     return c.isNotNull() & ~F.isnan(c)

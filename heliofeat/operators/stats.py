@@ -127,3 +127,22 @@ def select_by_chi_square(df: DataFrame, vec_col: str, label_col: str, out: str,
     )
     selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(k)
     return selector.fit(df).transform(df)
+
+
+def term_chi_square(rows: DataFrame, by: str, terms_col: str, positive: str, ignored: DataFrame) -> DataFrame:
+    """How much each term depends on a yes-no label, for any number of terms.
+
+    ``rows`` has one array of terms for each text; ``positive`` is its label, 1 or 0, and texts are compared within
+    each value of ``by``. Terms in ``ignored`` (``by``, ``term``) are left out. Returns ``by``, ``term``,
+    ``n_positive`` and ``n_negative`` (texts that hold the term) and ``statistic``, which is null where a row or
+    column of the table is empty. Counts are combined before the shuffle, so a frequent term costs no more than a rare one.
+    """
+    yes, no = F.sum(F.col(positive)), F.sum(1 - F.col(positive))
+    totals = rows.groupBy(by).agg(yes.alias("_yes"), no.alias("_no"))
+    terms = rows.select(by, positive, F.explode(F.array_distinct(terms_col)).alias("term"))
+    counted = terms.groupBy(by, "term").agg(yes.alias("n_positive"), no.alias("n_negative")).join(F.broadcast(ignored), [by, "term"], "left_anti")
+    with_yes, with_no, all_yes, all_no = (F.col(name).cast("double") for name in ("n_positive", "n_negative", "_yes", "_no"))
+    held, total = with_yes + with_no, all_yes + all_no
+    product = held * (total - held) * all_yes * all_no
+    statistic = F.when(product > 0, total * (with_yes * all_no - with_no * all_yes) ** 2 / product)
+    return counted.join(totals, by).select(by, "term", "n_positive", "n_negative", statistic.alias("statistic"))

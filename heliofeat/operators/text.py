@@ -19,7 +19,7 @@ from pyspark.ml.feature import (
     Tokenizer,
     Word2Vec,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,16 @@ def english_stop_words() -> list[str]:
     return list(ENGLISH_STOP_WORDS)
 
 
+# Language codes of the notes and the names of Spark's stop-word lists.
+STOP_WORD_LISTS = {"en": "english", "de": "german", "es": "spanish", "fr": "french"}
+
+
+def stop_words_by_language(spark: SparkSession) -> DataFrame:
+    """``(lang, term)``: Spark's default stop words of each language."""
+    rows = [(lang, word) for lang, name in STOP_WORD_LISTS.items() for word in StopWordsRemover.loadDefaultStopWords(name)]
+    return spark.createDataFrame(rows, "lang string, term string").distinct()
+
+
 def remove_stop_words(df: DataFrame, col: str, out: str) -> DataFrame:
     """Remove English stop words, ignoring case; order and spelling of the rest stay."""
     return StopWordsRemover(inputCol=col, outputCol=out, stopWords=english_stop_words(), caseSensitive=False).transform(df)

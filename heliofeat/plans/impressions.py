@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofeat.functions.arrays import is_present, to_array, to_vector
-from heliofeat.functions.keys import key_split_label
+from heliofeat.functions.arrays import is_finite, is_finite_width, is_present, to_array, to_vector
+from heliofeat.functions.keys import key_hash32, key_split_label
 from heliofeat.operators import encoders, models, numeric, stats, vectors
 from heliofeat.tables import fresh_dir, read_table
 
@@ -408,6 +410,49 @@ def click_classifier_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_classifiers(spark, train, test, balance_tree=True)
 
 
+CLICK_PENALTIES = [0.0, 0.001, 0.1]
+FOLDS = 3
+
+
+def penalty_search(impressions: DataFrame, model_path: str) -> DataFrame:
+    """Mean held-out AUC of each penalty; saves the model refitted on all rows with the best one.
+
+    Folds follow a keyed hash of the impression. Categories are learned from the training folds only: one that
+    first occurs in the tested fold has no indicator and changes nothing.
+    """
+    usable = F.col("country").isNotNull() & is_finite(F.col("mobile")) & is_finite(F.col("bid_price"))
+    fold = (key_hash32(F.col("impression_id"), SPLIT_SEED) % FOLDS).cast("int")
+    rows = impressions.where(usable).dropDuplicates(["impression_id"]).select(*CATEGORICAL, *NUMERIC, F.col("clicked").alias("label"), fold.alias("fold"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        click_model = models.logistic()
+        indexer, encoder, assembler = preparation_pipeline().getStages()
+        estimator = Pipeline(stages=[indexer.setHandleInvalid("keep"), encoder, assembler, click_model])
+        grid = ParamGridBuilder().addGrid(click_model.regParam, CLICK_PENALTIES).build()
+        auc = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC", numBins=0)
+        search = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=auc, numFolds=FOLDS, foldCol="fold", parallelism=len(grid))
+        found = search.fit(rows)
+        found.bestModel.write().save(model_path)
+        n_rows = rows.count()
+    finally:
+        rows.unpersist()
+    scores = [float(score) for score in found.avgMetrics]
+    best = scores.index(max(scores))
+    result = [(penalty, n_rows, score, i == best) for i, (penalty, score) in enumerate(zip(CLICK_PENALTIES, scores))]
+    return impressions.sparkSession.createDataFrame(result, "reg_param double, n_rows bigint, mean_auc double, best boolean")
+
+
+def click_penalty_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Penalty of the click model by three-fold cross-validation."""
+    return penalty_search(_impressions(spark, tables_dir), fresh_dir(spark, "click-model"))
+
+
+def impression_user_feature_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two principal components of complete user features."""
+    rows = _impressions(spark, tables_dir).where(is_finite_width(F.col("user_features"), 3))
+    return vectors.principal_components(rows.select("impression_id", to_vector(F.col("user_features")).alias("uf")), "uf", 2).select("impression_id", "pc1", "pc2")
+
+
 def logistic_fit_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click model fitted on all prepared rows, summarised per probability band."""
     _, prepared = prepare(_impressions(spark, tables_dir))

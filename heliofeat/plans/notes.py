@@ -23,13 +23,14 @@ from pyspark.ml.feature import (
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from heliofeat.functions.arrays import to_array, vector_entries
 from heliofeat.functions.keys import key_in_train
 from heliofeat.functions.text import shingles, words
 from heliofeat.functions.udf import token_count
-from heliofeat.operators import models, similarity, text
-from heliofeat.tables import read_table
+from heliofeat.operators import models, set_joins, similarity, stats, text
+from heliofeat.tables import read_table, stored
 
 SPLIT_SEED = 100
 TRAIN_SHARE = 0.7
@@ -223,6 +224,83 @@ SELECT note_id, distance FROM d ORDER BY distance, note_id LIMIT 2
 """
 
 
+# ---------------------------------------------------------------- reviewed and unreviewed notes
+
+# Distance between word sets from which two notes have nothing to do with each other.
+RELATED_NOTE_DISTANCE = 0.6
+
+
+def carry_over_reviews(notes: DataFrame) -> DataFrame:
+    """For each unreviewed note, the verdicts of all reviewed near copies and the nearest of them."""
+    rows = stored(set_joins.with_elements(word_shingles(notes), "shingles").join(notes.select("note_id", "fault"), "note_id"))
+    new, reviewed_rows = rows.where("fault is null"), rows.where("fault is not null")
+    groups = stored(new.groupBy("elements").agg(F.min("note_id").alias("new_group")))
+    totals = [F.min("note_id").alias("archive_group"), F.count(F.lit(1)).alias("n"), F.sum("fault").alias("n_fault")]
+    archive = stored(reviewed_rows.groupBy("elements").agg(*totals))
+    near = set_joins.closer_than(groups, archive, "new_group", "archive_group", NEAR_COPY_DISTANCE).join(archive.drop("elements"), "archive_group")
+    nearest = F.min(F.struct("distance", "archive_group"))
+    verdicts = near.groupBy("new_group").agg(F.sum("n").alias("n_matches"), (F.sum("n_fault") / F.sum("n")).alias("fault_share"), nearest.alias("nearest"))
+    # Copies of a note get the result of their group.
+    results = new.join(groups.join(verdicts, "new_group"), "elements").drop("elements", "fault")
+    return notes.where("fault is null").select("note_id").join(results, "note_id", "left").select(
+        "note_id",
+        F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches"),
+        "fault_share",
+        F.col("nearest.archive_group").alias("nearest_note_id"),
+        F.col("nearest.distance").alias("nearest_distance"),
+    )
+
+
+def note_review_carry_over(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts that reviewers gave to near copies of each unreviewed note."""
+    return carry_over_reviews(_notes(spark, tables_dir).select("note_id", "text", "fault"))
+
+
+REVIEW_CARRY_OVER_SQL = f"""
+WITH w AS (SELECT note_id, fault, {_WORDS_SQL} AS w FROM station_notes),
+s AS (SELECT note_id, fault, list_distinct(list_transform(range(len(w) - 2),
+        lambda i: w[i + 1] || ' ' || w[i + 2] || ' ' || w[i + 3])) AS s FROM w WHERE len(w) >= 3),
+d AS (SELECT a.note_id, b.note_id AS other, b.fault,
+             1.0 - len(list_intersect(a.s, b.s)) / (len(a.s) + len(b.s) - len(list_intersect(a.s, b.s)))::DOUBLE
+               AS distance
+      FROM s a JOIN s b ON a.fault IS NULL AND b.fault IS NOT NULL),
+m AS (SELECT note_id, count(*) AS n, avg(fault) AS share, min((distance, other)) AS nearest
+      FROM d WHERE distance < {NEAR_COPY_DISTANCE} GROUP BY note_id)
+SELECT note_id, coalesce(n, 0) AS n_matches, share AS fault_share, nearest[2] AS nearest_note_id, nearest[1] AS nearest_distance
+FROM station_notes LEFT JOIN m USING (note_id) WHERE fault IS NULL
+"""
+
+
+def fault_neighbours(notes: DataFrame, k: int = 2) -> DataFrame:
+    """The ``k`` unreviewed notes nearest to each fault note by their sets of words."""
+    rows = notes.select("note_id", "fault", words(F.col("text")).alias("_words"))
+    faults = set_joins.with_elements(rows.where("fault = 1"), "_words")
+    groups = stored(faults.groupBy("elements").agg(F.min("note_id").alias("fault_group")))
+    unreviewed = set_joins.with_elements(rows.where("fault is null"), "_words")
+    first = F.row_number().over(Window.partitionBy("elements").orderBy("note_id"))
+    archive = unreviewed.withColumn("_place", first).where(F.col("_place") <= k).groupBy("elements").agg(F.array_sort(F.collect_list("note_id")).alias("members"))
+    near = set_joins.nearest_sets(groups, archive, "fault_group", k, RELATED_NOTE_DISTANCE)
+    members = faults.join(groups, "elements").select(F.col("note_id").alias("fault_note_id"), "fault_group")
+    return members.join(near, "fault_group").select("fault_note_id", "rank", F.col("member").alias("note_id"), "distance")
+
+
+def note_fault_phrase_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two unreviewed notes that read most like each fault note."""
+    return fault_neighbours(_notes(spark, tables_dir))
+
+
+def fault_terms(notes: DataFrame) -> DataFrame:
+    """Per language, the notes with and without a fault that hold each word, and how much the two are linked."""
+    rows = notes.where("fault is not null").select("lang", "fault", words(F.col("text")).alias("_words"))
+    found = stats.term_chi_square(rows, "lang", "_words", "fault", text.stop_words_by_language(notes.sparkSession))
+    return found.withColumnsRenamed({"n_positive": "n_fault", "n_negative": "n_other"})
+
+
+def fault_terms_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that set fault notes apart from others, without the language's stop words."""
+    return fault_terms(_notes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- fault classifier
 
 def fault_pipeline() -> Pipeline:

@@ -10,14 +10,14 @@ Recomputed profiles (same values, new ``profile_id``) are separate rows.
 from __future__ import annotations
 
 import math
-
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofeat.functions.arrays import is_complete_width, to_array, to_vector, vector_entries
-from heliofeat.operators import numeric, similarity, vectors
-from heliofeat.tables import read_table
+from heliofeat.functions.arrays import is_complete_width, is_finite_width, to_array, to_vector, vector_entries
+from heliofeat.operators import numeric, similarity, vector_joins, vectors
+from heliofeat.tables import fresh_dir, read_table, stored
 
 HOURS = 24
 # Distance in Wh/m² under which two days count as alike.
@@ -192,3 +192,84 @@ c AS (SELECT profile_id, code, count(*) AS n FROM t WHERE code IS NOT NULL GROUP
 v AS (SELECT code FROM c GROUP BY code HAVING count(*) >= 2 ORDER BY sum(n) DESC, code LIMIT 5)
 SELECT c.profile_id, c.code AS alarm_code, c.n::DOUBLE AS count FROM c JOIN v USING (code)
 """
+
+
+# ---------------------------------------------------------------- curves like others
+
+# Distance in Wh/m² under which a day may share the fault of another.
+FAULT_LIKE_DISTANCE = 150.0
+# Hours that part a day, and a morning, into three times of similar variation.
+DAY_PARTS = [0, 10, 14, 24]
+MORNING_PARTS = [0, 8, 10, 12]
+
+
+def fault_lookalikes(profiles: DataFrame, notes: DataFrame) -> DataFrame:
+    """Pairs of a curve of a documented fault and another curve that resembles it.
+
+    A fault is documented for the sensor and calendar day of a note with ``fault`` 1.
+    """
+    curves = stored(profiles.where(is_finite_width(F.col("hourly_wh"), HOURS)).select("profile_id", "sensor_id", F.to_date("day_start").alias("day"), "hourly_wh"))
+    days = notes.where("fault = 1 and sensor_id is not null").select("sensor_id", F.to_date("written_at").alias("day")).distinct()
+    faults = curves.join(days, ["sensor_id", "day"], "left_semi").withColumnRenamed("profile_id", "fault_profile_id")
+    others = curves.join(days, ["sensor_id", "day"], "left_anti")
+    return vector_joins.closer_than(faults, others, "fault_profile_id", "profile_id", "hourly_wh", DAY_PARTS, FAULT_LIKE_DISTANCE)
+
+
+def fault_day_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily curves within 150 Wh/m² of the curve of a documented sensor fault."""
+    return fault_lookalikes(_profiles(spark, tables_dir), read_table(spark, tables_dir, "station_notes"))
+
+
+FAULT_LOOKALIKES_SQL = f"""
+WITH f AS (SELECT DISTINCT sensor_id, written_at::DATE AS day FROM station_notes WHERE fault = 1 AND sensor_id IS NOT NULL),
+p AS (SELECT profile_id, hourly_wh AS h, (sensor_id, day_start::DATE) IN (SELECT (sensor_id, day) FROM f) AS fault
+      FROM daily_profiles WHERE {_COMPLETE} AND len(list_filter(hourly_wh, lambda x: isinf(x))) = 0),
+d AS (SELECT a.profile_id AS fault_profile_id, b.profile_id, list_distance(a.h, b.h) AS distance
+      FROM p a JOIN p b ON a.fault AND NOT b.fault)
+SELECT * FROM d WHERE distance < {FAULT_LIKE_DISTANCE}
+"""
+
+
+MORNING_HOURS = 12
+ANALOGUES = 5
+# Mornings this close, in Wh/m², are looked up first.
+LIKE_MORNING = 60.0
+
+
+def forecast_afternoons(profiles: DataFrame) -> DataFrame:
+    """Each day's afternoon energy as the mean of the days of earlier months whose mornings were most alike.
+
+    The index of mornings grows by one month at a time, after the month's own days were looked up.
+    """
+    spark = profiles.sparkSession
+    total = F.aggregate(F.slice("hourly_wh", MORNING_HOURS + 1, HOURS - MORNING_HOURS), F.lit(0.0), lambda a, b: a + b)
+    days = stored(
+        profiles.where(is_finite_width(F.col("hourly_wh"), HOURS)).select(
+            F.col("profile_id").alias("id"),
+            F.date_format("day_start", "yyyy-MM").alias("month"),
+            F.slice("hourly_wh", 1, MORNING_HOURS).alias("vector"),
+            total.alias("afternoon_wh"),
+        )
+    )
+    index = vector_joins.VectorIndex(spark, fresh_dir(spark, "mornings"), MORNING_PARTS, LIKE_MORNING)
+    found = []
+    months = sorted(month for (month,) in days.select("month").distinct().collect())
+    for before, month in zip([None, *months], months):
+        own = days.where(F.col("month") == month)
+        if before:
+            found.append(index.nearest(own.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), ANALOGUES))
+        index.add(own.drop("month"), month)
+    nothing = "profile_id bigint, analogue_ids array<bigint>, farthest double, forecast_wh double"
+    forecasts = spark.createDataFrame([], nothing)
+    if found:
+        by_day = reduce(DataFrame.union, found).select("query_id", "rank", "id", "distance", "afternoon_wh").groupBy(F.col("query_id").alias("profile_id"))
+        nearest_first = F.transform(F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda x: x["id"])
+        forecasts = by_day.agg(nearest_first.alias("analogue_ids"), F.max("distance").alias("farthest"), F.avg("afternoon_wh").alias("forecast_wh"))
+    joined = days.select(F.col("id").alias("profile_id"), F.col("afternoon_wh").alias("actual_wh")).join(forecasts, "profile_id", "left")
+    ids = F.coalesce("analogue_ids", F.array().cast("array<bigint>")).alias("analogue_ids")
+    return joined.select("profile_id", ids, "farthest", "forecast_wh", "actual_wh")
+
+
+def profile_analogue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Afternoon energy of every day, forecast from the five most similar mornings of earlier months."""
+    return forecast_afternoons(_profiles(spark, tables_dir))

@@ -9,14 +9,20 @@ cross-checked.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliofeat.functions.arrays import is_present, to_array
+from heliofeat.functions.arrays import is_finite, is_present, to_array
 from heliofeat.operators import models, numeric, stats, vectors
-from heliofeat.tables import read_table
+from heliofeat.sources.curated import latest_per_measurement
+from heliofeat.tables import fresh_dir, read_table
 
 READING_COLUMNS = [
     "reading_id", "sensor_id", "station_id", "pk", "read_at", "time",
@@ -38,6 +44,65 @@ def half_day_label(time_col: F.Column) -> F.Column:
     return F.when(t == "AM", F.lit(0.0)).when(t == "PM", F.lit(1.0))
 
 
+# ---------------------------------------------------------------- holdout by time
+
+# Readings from this day on are tested with models of the earlier ones; what is older than the first is a reset clock.
+FIRST_DAY, TEST_FROM = "2026-04-01", "2026-09-01"
+HARMONICS = 4
+
+
+def holdout_rows(deliveries: DataFrame) -> DataFrame:
+    """Usable measurements with the time of day and year as waves, and whether they train."""
+    ok = is_finite(F.col("temperature")) & is_finite(F.col("solarpower")) & (F.col("temperature") != TEMPERATURE_ERROR_CODE)
+    rows = latest_per_measurement(deliveries).where(ok & (F.col("read_at") >= F.lit(FIRST_DAY).cast("timestamp_ntz")))
+    day = 2 * math.pi * (F.hour("read_at") + F.minute("read_at") / 60) / 24
+    year = 2 * math.pi * F.dayofyear("read_at") / 366
+    waves = [f(k * day) for k in range(1, HARMONICS + 1) for f in (F.sin, F.cos)]
+    seasons = [F.lit(1.0), F.sin(year), F.cos(year), F.col("temperature") / 10]
+    times = F.array(*[a * b for a in [F.lit(1.0), *waves] for b in seasons][1:])
+    train = F.col("read_at") < F.lit(TEST_FROM).cast("timestamp_ntz")
+    return rows.select("sensor_id", "pk", "temperature", "solarpower", F.col("station_id").cast("string").alias("station"), array_to_vector(times).alias("times"), train.alias("train"))
+
+
+def holdout_pipelines() -> dict[str, Pipeline]:
+    """A line through the temperature, and a regression that also knows the time and the station.
+
+    A station that no training row has gets the effect of none.
+    """
+    line = LinearRegression(labelCol="solarpower", featuresCol="features", predictionCol="predicted")
+    return {
+        "temperature_only": Pipeline(stages=[VectorAssembler(inputCols=["temperature"], outputCol="features"), line]),
+        "full": Pipeline(stages=[
+            StringIndexer(inputCol="station", outputCol="_station", handleInvalid="keep"),
+            OneHotEncoder(inputCol="_station", outputCol="_stations"),
+            VectorAssembler(inputCols=["temperature", "times", "_stations"], outputCol="features"),
+            line.copy({line.regParam: 0.01}),
+        ]),
+    }
+
+
+def compare_on_holdout(deliveries: DataFrame, predictions_path: str) -> DataFrame:
+    """Error of each model on the rows after its training; writes the predictions of all models to a table."""
+    spark = deliveries.sparkSession
+    rows = holdout_rows(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = rows.where("train"), rows.where("not train")
+        n_train = train.count()
+        for name, pipeline in holdout_pipelines().items():
+            scored = pipeline.fit(train).transform(test).select(F.lit(name).alias("model"), "sensor_id", "pk", "solarpower", "predicted")
+            scored.write.mode("append").parquet(predictions_path)
+    finally:
+        rows.unpersist()
+    error = F.sqrt(F.avg((F.col("solarpower") - F.col("predicted")) ** 2))
+    by_model = spark.read.parquet(predictions_path).groupBy("model")
+    return by_model.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_test"), error.alias("rmse"))
+
+
+def solar_power_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error in September of irradiance models that were trained on the months before."""
+    return compare_on_holdout(_readings(spark, tables_dir), fresh_dir(spark, "solar-predictions"))
+
+
 # ---------------------------------------------------------------- regression
 
 def regression_rows(readings: DataFrame) -> DataFrame:
@@ -147,13 +212,10 @@ def readings_sql_sum_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     stage = SQLTransformer(
         statement="SELECT *, (temperature + solarpower) AS v3, (temperature * solarpower) AS v4 FROM __THIS__"
     )
-    return stage.transform(_readings(spark, tables_dir).select("reading_id", "temperature", "solarpower"))
+    return stage.transform(_readings(spark, tables_dir))
 
 
-SUM_AND_PRODUCT_SQL = """
-SELECT reading_id, temperature, solarpower, temperature + solarpower AS v3, temperature * solarpower AS v4
-FROM readings
-"""
+SUM_AND_PRODUCT_SQL = "SELECT *, temperature + solarpower AS v3, temperature * solarpower AS v4 FROM readings"
 
 
 def solar_binarize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared folder for one run of a job."""
     return posixpath.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared folder: later steps read them instead of computing them again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ["stations", "sensors", "readings", "export_lines", "station_notes", "daily_profiles", "ad_impressions"]
+PROJECT_TABLES = ["stations", "sensors", "readings", "export_lines", "station_notes", "daily_profiles", "ad_impressions", "reference_checks"]
 
 
 @pytest.fixture(scope="session")
