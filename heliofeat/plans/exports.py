@@ -32,9 +32,9 @@ TRAIN_SHARE = 0.7
 
 def declared_rows(spark: SparkSession, folder: str, file_ids: DataFrame | None = None) -> DataFrame:
     """Typed rows of the five-field exports in ``folder`` through the registered table."""
-    exports.register_export_table(spark, FIVE_FIELD_TABLE, folder, exports.FIVE_FIELD_GLOB)
-    files = exports.file_texts(spark.table(FIVE_FIELD_TABLE))
-    return exports.five_field_rows(exports.file_lines(files, file_ids))
+    rows = exports.register_declared_exports(spark, FIVE_FIELD_TABLE, folder)
+    ids = rows.withColumn("file_id", F.lit(None).cast("bigint")) if file_ids is None else rows.join(file_ids.select("file_name", "file_id"), "file_name", "left")
+    return ids.select("file_id", "line_no", "temperature", "solarpower", "rawdata", "time", "pk")
 
 
 def inferred_rows(spark: SparkSession, folder: str, file_ids: DataFrame | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from heliofeat.plans import readings as reading_jobs
 from heliofeat.sources import exports
 from heliofeat.streaming import exports as export_streams
 from heliofeat.streaming import readings as reading_streams
+from tests.helpers import norm
 
 BOM = "\ufeff"
 
@@ -70,6 +71,18 @@ def stations_frame(spark):
     return spark.createDataFrame([(i, f"PYR-{i}") for i in (1001, 1002, 1003)], "station_id long, station_code string")
 
 
+def test_declared_table_is_typed_in_the_catalog(spark, workdir):
+    with open(f"{workdir}/pyr_a_20260401_x.csv", "w", newline="") as file:
+        file.write('\ufefftemperature,solarpower,rawdata,time,pk\r\n# junk\r\n1.5,-,"12,7",am,7\r\n\r\ntemperature,solarpower,rawdata,time,pk\r\n+2, NaN ,1e1,,8.0,more\r')
+    spark.sql("CREATE TABLE declared_probe (value STRING) USING parquet")
+    for _ in range(2):
+        rows = exports.register_declared_exports(spark, "declared_probe", workdir)
+    types = {column.name: column.dataType for column in spark.catalog.listColumns("declared_probe")}
+    assert list(types.items())[2:] == [("temperature", "double"), ("solarpower", "double"), ("rawdata", "double"), ("time", "string"), ("pk", "double")]
+    found = {r.line_no: tuple(norm(v) for v in r[2:]) for r in rows.collect()}
+    assert found == {3: (1.5, None, None, "am", 7.0), 6: (2.0, "NaN", 10.0, None, 8.0)}
+
+
 def test_declared_rows_skip_header_only_where_present(spark, workdir):
     write_files(workdir)
     rows = export_jobs.export_declared_ingest(spark, workdir, ids_frame(spark))
