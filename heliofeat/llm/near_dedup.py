@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.llm.batches import map_texts, small
-from heliofeat.llm.storage import bucketed, repeated_for_salts, salted, saved
+from heliofeat.llm.storage import bucketed, repeated_for_salts, salted, saved, temporary
 from heliofeat.llm.words import mixed, runs, split_words
 from heliofeat.tables import read_table
 
@@ -207,20 +207,22 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Two texts are linked when their shingle sets have at least ``percent`` per cent
     of their union in common; a group is what links connect, named by its smallest id.
     """
-    rows = saved(_signed(docs, id_col, text_col, words).withColumnRenamed(id_col, "id"), "signatures")
-    classes = rows.where("n_shingles > 0 and id is not null").groupBy("digest", "keys").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n"))
-    classes = saved(classes, "classes")
+    with temporary(_signed(docs, id_col, text_col, words).withColumnRenamed(id_col, "id"), "signatures") as signed:
+        rows = saved(signed.drop("keys"), "members")
+        distinct = signed.where("n_shingles > 0 and id is not null").groupBy("digest", "keys").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n"))
+        with temporary(distinct, "classes") as keyed:
+            classes = saved(keyed.drop("keys"), "classes")
+            entries = keyed.select("node", F.explode("keys").alias("key"))
+            met = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+            partnered = saved(entries.join(met, "key").select("node").distinct().join(classes.select("node", "digest"), "node"), "partnered")
 
-    entries = classes.select("node", F.explode("keys").alias("key"))
-    met = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    partnered = saved(entries.join(met, "key").select("node").distinct().join(classes.select("node", "digest"), "node"), "partnered")
     texts = docs.select(docs[id_col].alias("node"), docs[text_col].alias("text")).join(partnered.select("node"), "node", "left_semi")
     sets = _sets(texts, "node", "text", words).join(partnered, ["node", "digest"], "left_semi").dropDuplicates(["node"])
     with bucketed(sets.select("node", "shingles"), "node", "shingles") as sets:
         found = _components_of(sets, percent)
 
     grouped = classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"), "node", "n").where("n > 1 or component < node")
-    joined = salted(rows.drop("keys"), F.col("id")).join(repeated_for_salts(grouped), ["digest", "_salt"], "left")
+    joined = salted(rows, F.col("id")).join(repeated_for_salts(grouped), ["digest", "_salt"], "left")
     component = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("component", "id")).otherwise(F.col("id"))
     return joined.select("id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
 

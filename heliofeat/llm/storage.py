@@ -26,6 +26,21 @@ def saved(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def temporary(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """The same rows as from ``saved``, deleted behind the ``with`` block.
+
+    What is made of them must be written inside the block, so that nothing reads them later.
+    """
+    spark, path = table.sparkSession, fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    try:
+        yield spark.read.schema(table.schema).parquet(path)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def bucketed(table: DataFrame, key: str, purpose: str) -> Iterator[DataFrame]:
     """The same rows, stored in buckets of ``key``, so that joins on it do not shuffle them again.
