@@ -5,7 +5,8 @@ level form a passage, up to a blank line. A quoted passage is normalised and has
 a whole, by sentence and by line, and looked up among the passages, sentences and
 lines that messages of the same conversation wrote themselves; the first message that
 wrote one is its original. So a quotation may be wrapped anew or be part of a longer
-line. A message answers the latest original of its outermost quotations.
+line. Quoted sentences and lines of fewer than ``PART_WORDS`` words only count where they are a whole passage.
+A message answers the latest original of its outermost quotations.
 
 Replies hang below the message they answer, so a conversation read by ``thread``
 and then ``turn`` keeps each answer with its question. Quotations are removed from
@@ -27,8 +28,8 @@ from heliofeat.llm.storage import saved
 from heliofeat.tables import read_table
 
 MARKS = r"^(?:[ \t]*>)+"
-
-
+# A sentence or line of fewer words is too common to be a quotation by itself; a whole passage may be that short.
+PART_WORDS = 4
 QUOTING = r"(?m)^[ \t]*>"
 SENTENCE_END = r"(?<=[.!?])\s+"
 
@@ -47,6 +48,10 @@ def _key(words: Column) -> Column:
     return F.struct(F.xxhash64(F.lower(words)).alias("a"), F.hash(F.lower(words)).alias("b"))
 
 
+def _is_long(words: Column) -> Column:
+    return F.size(F.split(F.trim(words), " ")) >= PART_WORDS
+
+
 def _passages(text: Column) -> Column:
     """Quote level, lines, plain lines and sentences of each passage; blank lines are passages of their own."""
     tag = lambda line: F.struct(F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[^>]", "")).alias("level"), (_plain(line) == "").alias("blank"))
@@ -68,7 +73,8 @@ def _passages(text: Column) -> Column:
 def _units(messages: DataFrame) -> DataFrame:
     """Keys of all passages, sentences and lines with their quote level."""
     passages = messages.select("conv_id", "turn", F.explode(_passages(F.col("text"))).alias("p"))
-    units = F.array_distinct(F.concat(F.array(F.array_join("p.plain", " ")), F.col("p.sentences"), F.col("p.plain")))
+    parts = F.filter(F.concat("p.sentences", "p.plain"), lambda part: (F.col("p.level") == 0) | _is_long(part))
+    units = F.array_distinct(F.concat(F.array(F.array_join("p.plain", " ")), parts))
     return passages.select("conv_id", "turn", "p.level", F.explode(units).alias("unit")).where("trim(unit) != ''").select("conv_id", "turn", "level", _key(F.col("unit")).alias("key"))
 
 
@@ -88,12 +94,13 @@ def _left(passage: Column, found: Column) -> Column:
     """Lines of a passage that stay in the text."""
     has = lambda words: F.array_contains(found, _key(words))
     none = F.array().cast("array<string>")
-    others = F.filter(passage["sentences"], lambda sentence: ~has(sentence))
+    has_part = lambda words: _is_long(words) & has(words)
+    others = F.filter(passage["sentences"], lambda sentence: ~has_part(sentence))
     rest = F.array(F.concat(F.regexp_extract(passage["lines"][0], MARKS, 0), F.lit(" "), F.array_join(others, " ")))
     return (
         F.when((passage["level"] == 0) | (F.size(found) == 0), passage["lines"])
         .when((F.array_join(passage["plain"], "") == "") | has(F.array_join(passage["plain"], " ")) | (F.size(others) == 0), none)
-        .when(F.exists(passage["plain"], has), F.filter(passage["lines"], lambda line: ~has(_plain(line))))
+        .when(F.exists(passage["plain"], has_part), F.filter(passage["lines"], lambda line: ~has_part(_plain(line))))
         .when(F.size(others) < F.size(passage["sentences"]), rest)
         .otherwise(passage["lines"])
     )
@@ -101,7 +108,7 @@ def _left(passage: Column, found: Column) -> Column:
 
 def _linked_lines(passage: Column, found: Column) -> Column:
     """Number of lines of a quoted passage of which a part has an original."""
-    units = F.concat(F.array(F.array_join(passage["plain"], " ")), passage["sentences"], passage["plain"])
+    units = F.concat(F.array(F.array_join(passage["plain"], " ")), F.filter(passage["sentences"], _is_long), F.filter(passage["plain"], _is_long))
     return F.when((passage["level"] > 0) & F.exists(units, lambda unit: F.array_contains(found, _key(unit))), F.size(passage["lines"])).otherwise(0)
 
 

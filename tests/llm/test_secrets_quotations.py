@@ -81,4 +81,12 @@ def test_quoted_passages_and_sentences(spark):
     assert got[1] == (0, "Heat.", 2, 2)
     assert got[2] == (0, "As designed.", 2, 2)
     assert got[3] == (None, turns[3][3], 2, 0)
-    assert got[4] == (0, "> Nobody said this.\n\nok", 2, 2)
+    assert got[4] == (0, "> Why? Nobody said this.\n\nok", 2, 1)
+
+
+def test_short_lines_are_no_quotations(spark):
+    """Invented turns: quoted menu items that happen to equal earlier answers stay; a whole short message still links."""
+    turns = ["yes", "no", "Run this:\n> yes\n> no\ndone", "> no\nWhy?", "The red cable is loose again.", "> The red cable is loose again.\n> yes\nFixed."]
+    rows = [(1, i, "user", text) for i, text in enumerate(turns)]
+    found = {r.turn: (r.reply_to, r.text) for r in order_replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert found[2] == (None, turns[2]) and found[3] == (1, "Why?") and found[5] == (4, "> yes\nFixed.")
