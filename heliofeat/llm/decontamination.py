@@ -1,8 +1,8 @@
 """Benchmark passages inside documents.
 
-A document window as long as a benchmark item is worth comparing only where the
-two share a run of five words, so every shared run proposes the window in which
-it would sit at the item's own place. Each window and each item gets a 64-bit
+A document window as long as a benchmark item can only be similar to it where the
+two share one of the item's rarest runs of five words, so every such run proposes the windows in
+which it would sit at or near the item's own place. Each window and each item gets a 64-bit
 SimHash of its runs. Fingerprints are cut into ``RADIUS + 1`` blocks: two that
 differ in at most ``RADIUS`` bits agree in a whole block, so a join on blocks finds
 all of them. What is left is decided by the exact weighted Jaccard similarity of
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliofeat.functions.text import words
@@ -77,14 +77,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return reduce(DataFrame.union, found).withColumnRenamed("_id", id_col)
 
 
+def _rarest_runs(items: DataFrame, similarity: float) -> DataFrame:
+    """Those runs of each item of which a similar window must share one, the fewest other items having them.
+
+    So a phrase that many items begin with proposes no windows.
+    """
+    runs = items.select(F.xxhash64("item_id", "_runs").alias("_item"), "item_id", F.size("_runs").alias("_size"), F.posexplode("_runs").alias("_place", "_run"))
+    held = runs.groupBy("_run").agg(F.count_distinct("_item").alias("_held"))
+    order = F.row_number().over(Window.partitionBy("_item").orderBy("_held", "_run", "_place"))
+    needed = F.col("_size") - F.ceil(similarity * F.col("_size") - 1e-9) + 1
+    return runs.join(held, "_run").withColumn("_order", order).where(F.col("_order") <= needed).select("item_id", "_size", "_place", "_run")
+
+
 def _leaks(texts: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Leaks of a part of the benchmark that fits into memory."""
-    anchors = items.select("item_id", F.size("_runs").alias("_size"), F.posexplode("_runs").alias("_place", "_run"))
+    anchors = _rarest_runs(items, similarity)
     # Only the runs travel through these explodes, never a text's whole array beside each of them. The outer
     # form keeps the optimizer from filtering by the array's size, which would compute the runs word by word again.
     runs = _with_runs(texts, ["_row"], texts["_text"]).select("_row", F.posexplode_outer("_runs").alias("_at", "_run"))
-    begin = F.greatest(F.col("_at") - F.col("_place"), F.lit(0))
-    places = runs.join(F.broadcast(anchors), "_run").select("_row", "item_id", begin.alias("begin"), "_size").distinct()
+    # Words inserted or left out between the shared run and the rest move the best window a little.
+    reach = F.ceil((1 - similarity) * F.col("_size") / 2).cast("int")
+    first = F.col("_at") - F.col("_place")
+    begins = F.array_distinct(F.transform(F.sequence(first - reach, first + reach), lambda at: F.greatest(at, F.lit(0))))
+    places = runs.join(F.broadcast(anchors), "_run").select("_row", "item_id", F.explode(begins).alias("begin"), "_size").distinct()
     wanted = places.groupBy("_row").agg(F.collect_list(F.struct("item_id", "begin", "_size")).alias("_places"))
 
     matched = _with_runs(texts.join(wanted, "_row"), ["_id", "_places"], F.col("_text"))

@@ -88,7 +88,34 @@ def test_benchmark_leaks(spark, docs):
     edited[0] = "other"
     rows = [(1000, f"before {items[0].upper()}, after"), (1001, "x " * 9 + " ".join(edited)), (1002, items[2][:60]), (1003, "just three words")]
     found = find_leaks(docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string")), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.begin) for r in found} == {(1000, 0, 1), (1001, 1, 9), (1003, 8, 0)}
+    assert {(r.doc_id, r.item_id, r.begin) for r in found} == {(1000, 0, 1), (1001, 1, 10), (1003, 8, 0)}  # the window without the edited word is the most similar one
+
+
+def test_benchmark_with_a_common_phrase(spark):
+    """All windows of all documents against all items, most of which begin alike."""
+    draw = random.Random(12)
+    own = lambda n: [f"v{draw.randrange(5000)}" for _ in range(n)]
+    prompt = "please answer the following question in one sentence".split()
+    items = [prompt + own(draw.randrange(8, 40)) for _ in range(60)]
+    texts = [own(20) + prompt + own(30) for _ in range(60)]
+    for item in items[:30]:
+        edited = list(item)
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(edited))
+            edited[at:at + draw.randrange(2)] = own(draw.randrange(2))
+        texts.append(own(draw.randrange(30)) + edited + own(draw.randrange(30)))
+    runs = lambda words: Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+    expected = set()
+    for row, text in enumerate(texts):
+        for number, item in enumerate(items):
+            wanted = runs(item)
+            for begin in range(len(text) - 4):
+                found = runs(text[begin:begin + len(item)])
+                if (found & wanted).total() >= 0.8 * (found | wanted).total():
+                    expected.add((row, number))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{name} long, text string")
+    found = find_leaks(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 10
 
 
 def _in_new_order(table):
