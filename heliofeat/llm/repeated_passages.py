@@ -18,8 +18,9 @@ Every group is counted by partial aggregation, so a passage that a third of all
 documents share is no large group anywhere.
 
 ``docs`` is read more than once, possibly in another order or split each time, so its
-rows are known by a 64-bit hash of id and text. Rows that share both have the same
-passages.
+rows are known by two hashes of id and text, 96 bits in all. Rows that share both have
+the same passages. Windows are told apart by the hashes of their anchor and of all
+their words, 128 bits in all, so that chance matches stay out of very large corpora.
 
 Defined results: words are kept unchanged; a null or empty text has no words;
 repeated rows are occurrences of their own.
@@ -39,6 +40,7 @@ from heliofeat.llm.words import mixed, runs, split_words
 from heliofeat.tables import read_table
 
 PREFIX = 8
+ROW = ["row", "twin"]
 
 
 def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -53,17 +55,19 @@ def stretches(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _texts(batch: pa.RecordBatch):
-    """Place in the batch, key and words of each row, a limited amount of text at a time."""
-    rows, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
+    """Place in the batch and words of each row, a limited amount of text at a time."""
+    texts = [text or "" for text in batch.column("text").to_pylist()]
     for begin, end in pieces(texts):
         words = split_words(texts[begin:end])
         for i in range(end - begin):
             a, b = words.offsets[i], words.offsets[i + 1]
-            yield begin + i, rows[begin + i], words, a, b
+            yield begin + i, words, a, b
 
 
-def _batch(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *column])) for column in columns], names)
+def _batch(batch: pa.RecordBatch, columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """Columns of numbers beside the keys of the rows whose places are the first column."""
+    places, *values = [pa.array(np.concatenate([np.zeros(0, np.int64), *column])) for column in columns]
+    return pa.RecordBatch.from_arrays([*(batch.column(name).take(places) for name in ROW), *values], [*ROW, *names])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
@@ -71,47 +75,49 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns the id, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by single spaces.
     """
-    numbered = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("row"), docs[text_col].alias("text"), docs[id_col].alias("id"))
+    keys = F.xxhash64(docs[id_col], docs[text_col]).alias("row"), F.hash(docs[text_col], docs[id_col]).alias("twin")
+    numbered = docs.select(*keys, docs[text_col].alias("text"), docs[id_col].alias("id"))
 
     def anchor(batches):
         for batch in batches:
             made = [[], [], [], [], []]
-            for _, row, words, a, b in _texts(batch):
+            for i, words, a, b in _texts(batch):
                 if b - a >= window:
                     found = stretches(words.hashes[a:b], window)
-                    for column, values in zip(made, (np.full(len(found[0]), row), *found)):
+                    for column, values in zip(made, (np.full(len(found[0]), i), *found)):
                         column.append(values)
-            yield _batch(made, ["row", "anchor", "content", "first", "count"])
+            yield _batch(batch, made, ["anchor", "content", "first", "count"])
 
-    entries = numbered.select("row", "text").mapInArrow(anchor, "row bigint, anchor bigint, content bigint, first bigint, count bigint")
+    entries = numbered.drop("id").mapInArrow(anchor, "row bigint, twin int, anchor bigint, content bigint, first bigint, count bigint")
     entries = saved(entries, "suffixes")
     contents = entries.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"))
     anchors = contents.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")).where("all > 1")
     shared = contents.join(anchors, "anchor").select("anchor", "content", (F.col("n") > 1).alias("repeated"), (F.col("kinds") > 1).alias("differs"))
-    inner = saved(entries.join(shared, ["anchor", "content"]).select("row", "first", "count", "repeated", "differs"), "suffixes")
+    inner = saved(entries.join(shared, ["anchor", "content"]).select(*ROW, "anchor", "first", "count", "repeated", "differs"), "suffixes")
 
     def extend(batches):
         for batch in batches:
-            made, spans = [[], [], [], []], batch.column(2).to_pylist()
-            for i, row, words, a, b in _texts(batch):
+            made, spans = [[], [], [], [], []], batch.column("spans").to_pylist()
+            for i, words, a, b in _texts(batch):
                 windows = runs(words.hashes[a:b], window)
                 for span in spans[i]:
                     places = np.arange(span["first"], span["first"] + span["count"])
-                    for column, values in zip(made, (np.full(len(places), row), places, windows[places].view(np.int64), np.full(len(places), int(span["repeated"])))):
+                    same = [np.full(len(places), int(value)) for value in (i, span["anchor"], span["repeated"])]
+                    for column, values in zip(made, (same[0], places, same[1], windows[places].view(np.int64), same[2])):
                         column.append(values)
-            yield _batch(made, ["row", "first", "window", "repeated"])
+            yield _batch(batch, made, ["first", "anchor", "window", "repeated"])
 
-    differing = inner.where("differs").groupBy("row").agg(F.collect_set(F.struct("first", "count", "repeated")).alias("spans"))
-    longer = numbered.select("row", "text").join(differing, "row").select("row", "text", "spans")
-    longer = saved(longer.mapInArrow(extend, "row bigint, first bigint, window bigint, repeated bigint"), "suffixes")
-    deep = longer.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    single = longer.where("repeated = 0").join(deep, "window").select("row", "first", F.lit(1).cast("long").alias("count"))
+    differing = inner.where("differs").groupBy(*ROW).agg(F.collect_set(F.struct("first", "count", "repeated", "anchor")).alias("spans"))
+    longer = numbered.drop("id").join(differing, ROW).select(*ROW, "text", "spans")
+    longer = saved(longer.mapInArrow(extend, "row bigint, twin int, first bigint, anchor bigint, window bigint, repeated bigint"), "suffixes")
+    deep = longer.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    single = longer.where("repeated = 0").join(deep, ["anchor", "window"]).select(*ROW, "first", F.lit(1).cast("long").alias("count"))
 
     def cut(batches):
         for batch in batches:
-            ids, spans = batch.column(3), batch.column(2).to_pylist()
+            ids, spans = batch.column("id"), batch.column("spans").to_pylist()
             places, totals, removed, kept = [], [], [], []
-            for i, _, words, a, b in _texts(batch):
+            for i, words, a, b in _texts(batch):
                 marks = np.zeros(b - a + 1, np.int64)
                 for span in spans[i] or []:
                     marks[span["first"]] += 1
@@ -123,9 +129,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept.append(_joined(words, left))
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(places, pa.int64())), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], [id_col, "n_words", "n_removed", "kept_text"])
 
-    covered = inner.where("repeated").select("row", "first", "count").union(single)
-    covered = covered.groupBy("row").agg(F.collect_set(F.struct("first", "count")).alias("spans"))
-    texts = numbered.join(covered, "row", "left").select("row", "text", "spans", "id")
+    covered = inner.where("repeated").select(*ROW, "first", "count").union(single)
+    covered = covered.groupBy(*ROW).agg(F.collect_set(F.struct("first", "count")).alias("spans"))
+    texts = numbered.join(covered, ROW, "left").select("text", "spans", "id")
     return texts.mapInArrow(cut, f"`{id_col}` {dict(docs.select(docs[id_col]).dtypes)[id_col]}, n_words bigint, n_removed bigint, kept_text string")
 
 
