@@ -51,8 +51,9 @@ def map_texts(
 
     ``make`` runs once per task on the executor (to load models) and returns the
     function from a list of texts to one Arrow array per column of ``schema`` (name to Spark type).
-    A null text reaches the function as an empty one.
+    A null text reaches the function as an empty one. A kept column named like one of ``schema`` gives way to it.
     """
+    keep = [name for name in keep if name not in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()

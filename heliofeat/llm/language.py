@@ -6,8 +6,9 @@ every change of language labels the whole word sequence, so a quotation in
 another language becomes a span of its own and a stray foreign word does not.
 
 The model holds one trigram table of ``BUCKETS`` entries per language. It is
-learned from a documented number of rows (``fit_docs``) picked by a hash of the
-id; counting is a distributed aggregation.
+learned from a documented number of rows of each language (``fit_docs``) picked by a
+hash of the id, so a rare language is learned from tables of any size; counting is a
+distributed aggregation.
 
 Defined results: a null text, or one without any letter, is ``und`` with score 0
 and no spans; so is every text when nothing could be learned.
@@ -181,11 +182,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def document_languages(spark: SparkSession, tables_dir: str, fit_docs: int = 10_000) -> DataFrame:
-    """Predicted language of every document, learned from about ``fit_docs`` labelled ones."""
+def sample_by_language(rows: DataFrame, fit_docs: int, id_col: str = "doc_id", lang_col: str = "lang") -> DataFrame:
+    """About ``fit_docs`` rows of each language, or all rows of a rarer one."""
+    counts = rows.where(rows[lang_col].isNotNull()).groupBy(lang_col).count().collect()
+    if not counts:
+        return rows.limit(0)
+    shares = F.create_map(*[F.lit(x) for lang, n in counts for x in (lang, min(1.0, fit_docs / n))])
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < shares[F.col(lang_col)] * (1 << 20))
+
+
+def document_languages(spark: SparkSession, tables_dir: str, fit_docs: int = 2500) -> DataFrame:
+    """Predicted language of every document, learned from about ``fit_docs`` labelled ones of each language."""
     docs = read_table(spark, tables_dir, "documents")
-    usable = docs.where(docs["doc_id"].isNotNull() & ~held_out(docs["doc_id"]) & docs["lang"].isNotNull())
-    share = fit_docs / max(fit_docs, usable.count())
-    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    labelled = label_languages(docs, fit_languages(picked), ["doc_id"])
+    usable = docs.where(docs["doc_id"].isNotNull() & ~held_out(docs["doc_id"]))
+    labelled = label_languages(docs, fit_languages(sample_by_language(usable, fit_docs)), ["doc_id"])
     return labelled.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "spans")

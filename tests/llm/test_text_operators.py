@@ -11,7 +11,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from heliofeat.llm.language import fit_languages, label_languages
+from heliofeat.llm.language import fit_languages, label_languages, sample_by_language
 from heliofeat.llm.piece_encoding import CharacterMap, PieceEncoder, encode_pieces
 from heliofeat.llm.quality import fit_quality, score_quality
 from heliofeat.llm.token_counts import count_tokens
@@ -72,3 +72,16 @@ def test_quality_and_language_on_held_out_texts(spark):
     assert [s.lang for s in got[0].spans] == ["aa", "bb"]
     assert [(r.lang_pred, r.score) for r in got[1:]] == [("und", 0.0)] * 2
     assert fit_quality(fit.limit(0)) is None and fit_languages(fit.limit(0)) is None
+
+
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rows = spark.range(4003).selectExpr("id AS doc_id", "CASE WHEN id < 4000 THEN 'aa' WHEN id < 4002 THEN 'bb' END AS lang")
+    picked = {r.lang: r["count"] for r in sample_by_language(rows, 500).groupBy("lang").count().collect()}
+    assert picked.keys() == {"aa", "bb"} and picked["bb"] == 2 and 400 < picked["aa"] < 600
+    assert sample_by_language(rows.limit(0), 500).count() == 0
+
+
+def test_result_columns_replace_kept_ones_of_the_same_name(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    row = count_tokens(spark.createDataFrame([(1, "x", "one two")], "doc_id long, n_tokens string, text string"), path, ["doc_id", "n_tokens"]).head()
+    assert (row.doc_id, row.n_tokens) == (1, 2)
