@@ -88,13 +88,17 @@ class FactorisationMachine:
         return self.bias + sums[:, 0] + 0.5 * (inner**2 - sums[:, 1 + FACTORS :]).sum(1), inner, values
 
     def score(self, buckets: np.ndarray, offsets: np.ndarray, dense: np.ndarray) -> np.ndarray:
-        """Probability of label 1."""
+        """Probability of label 1. A missing value (NaN) counts as the usual one."""
+        dense = np.where(np.isfinite(dense), dense, self.centre)
         margins, _, _ = self.margins(buckets, offsets, (dense - self.centre) / self.scale)
         return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
     def fit(self, rows: list[np.ndarray], dense: np.ndarray, labels: np.ndarray, epochs: int = 15, step: float = 0.02, decay: float = 1e-4) -> None:
         """Minimise the logistic loss with Adam over small batches in a fixed random order."""
-        self.centre, self.scale = dense.mean(0), dense.std(0) + 1e-3
+        known = np.isfinite(dense)
+        self.centre = np.where(known, dense, 0).sum(0) / np.maximum(known.sum(0), 1)
+        dense = np.where(known, dense, self.centre)
+        self.scale = dense.std(0) + 1e-3
         dense = (dense - self.centre) / self.scale
         draw, state, turn = np.random.default_rng(11), {}, 0
         for _ in range(epochs):
@@ -120,7 +124,8 @@ class FactorisationMachine:
 
 
 def _metadata(docs: DataFrame, columns: list[str]) -> Column:
-    values = [F.coalesce(F.log1p(F.greatest(docs[c].cast("double"), F.lit(0.0))), F.lit(0.0)) / 12 for c in columns]
+    """Logarithms of the columns, NaN for a null."""
+    values = [F.when(docs[c].isNull(), F.lit(float("nan"))).otherwise(F.log1p(F.greatest(docs[c].cast("double"), F.lit(0.0))) / 12) for c in columns]
     return F.array(*values).cast("array<double>").alias("_metadata")
 
 
