@@ -13,7 +13,7 @@ key's deliveries into a list. Because "latest wins" is associative,
 commutative and idempotent, the result does not depend on row order or on how
 deliveries are cut into batches, and re-applying a batch changes nothing.
 
-Storage: each merge writes a complete new snapshot into a folder of its own
+Storage: each merge that changes a row writes a complete new snapshot into a folder of its own
 under ``<root>/snapshots`` and then appends one row (version, folder) to
 ``<root>/commits``. Readers take the highest committed version, so a merge that
 fails half-way leaves the previous snapshot in force and its partial folder is
@@ -27,6 +27,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofeat.tables import stored
+
 KEY = ["sensor_id", "pk"]
 COLUMNS = [
     "sensor_id", "pk", "reading_id", "station_id", "read_at", "time",
@@ -74,16 +76,31 @@ def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(head["path"]).select(*COLUMNS)
 
 
+def newer_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The latest incoming delivery of each measurement that is new or newer than the stored one."""
+    new, old = latest_per_measurement(incoming).alias("new"), current.alias("old")
+    same = F.col("new.sensor_id").eqNullSafe(F.col("old.sensor_id")) & F.col("new.pk").eqNullSafe(F.col("old.pk"))
+    order = lambda side: F.struct(F.col(f"{side}.received_at"), F.col(f"{side}.reading_id"))
+    return new.join(old, same & (order("old") >= order("new")), "left_anti")
+
+
 def merge_deliveries(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge a batch of deliveries into the table at ``root``; returns the new version.
+    """Merge a batch of deliveries into the table at ``root``; returns the version then in force.
 
     An incoming delivery replaces the stored one only when it is newer; older
-    deliveries and exact repeats leave the stored row as it is.
+    deliveries and exact repeats leave the stored row as it is. A batch that
+    changes nothing writes nothing.
     """
     version = current_version(spark, root)
     incoming = batch.select(*COLUMNS)
-    current = read_curated(spark, root)
-    merged = latest_per_measurement(incoming if current is None else current.unionByName(incoming))
+    if version is None:
+        merged = latest_per_measurement(incoming)
+    else:
+        current = read_curated(spark, root)
+        changes = stored(newer_deliveries(current, incoming))
+        if changes.isEmpty():
+            return version
+        merged = latest_per_measurement(current.unionByName(changes))
     new_version = 1 if version is None else version + 1
     path = f"{_snapshots(root)}/v{new_version:08d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("error").parquet(path)

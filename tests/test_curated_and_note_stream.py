@@ -28,9 +28,13 @@ def test_older_delivery_never_replaces_newer_and_reruns_change_nothing(spark, wo
     curated.merge_deliveries(spark, root, deliveries(spark, [first]))
     curated.merge_deliveries(spark, root, deliveries(spark, [first, first]))
     rows = {(r.sensor_id, r.pk): r for r in curated.read_curated(spark, root).collect()}
-    assert len(rows) == 2 and curated.current_version(spark, root) == 3
+    # Neither of the two later batches holds anything newer, so neither wrote a version.
+    assert len(rows) == 2 and curated.current_version(spark, root) == 1
     assert rows[(7, 5.0)].reading_id == 9 and rows[(7, 5.0)].solarpower == 120.0
     kept = rows[(8, 1.0)]
+    newest = (11, 7, 1001, 5.0, "2026-06-01 10:00:00", "AM", 20.0, 130.0, 0.1, "2026-06-04 08:00:00")
+    assert curated.merge_deliveries(spark, root, deliveries(spark, [newest, first])) == 2
+    assert {r.reading_id for r in curated.read_curated(spark, root).collect()} == {11, 2}
     assert kept.time == " pm" and kept.temperature is None and str(kept.solarpower) == "nan"
 
 
