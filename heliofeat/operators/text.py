@@ -9,6 +9,8 @@ before the shuffle, and only the chosen terms reach the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import (
     IDF,
     CountVectorizerModel,
@@ -19,8 +21,11 @@ from pyspark.ml.feature import (
     Tokenizer,
     Word2Vec,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from heliofeat.tables import stored
 
 
 def whitespace_tokens(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -117,11 +122,56 @@ def vocabulary_counts(df: DataFrame, id_col: str, tokens_col: str, out: str, siz
     return model.transform(df)
 
 
-def fit_word_vectors(df: DataFrame, col: str, size: int = 3, min_count: int = 0, seed: int = 42, partitions: int | None = None):
+def token_buckets(tokens: Column, buckets: int) -> Column:
+    """Each token as the name of its hash bucket, which bounds the vocabulary of a model at ``buckets`` entries."""
+    return F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(buckets)).cast("string"))
+
+
+def fit_word_vectors(df: DataFrame, col: str, size: int = 3, min_count: int = 0, seed: int = 42, partitions: int | None = None, iterations: int = 1):
     """Train skip-gram word vectors over token arrays.
 
     Training runs on ``partitions`` partitions (default: the input's), instead
     of MLlib's single-partition default.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return Word2Vec(vectorSize=size, minCount=min_count, inputCol=col, outputCol="_w2v", seed=seed, numPartitions=n).fit(df)
+    return Word2Vec(vectorSize=size, minCount=min_count, inputCol=col, outputCol="_w2v", seed=seed, numPartitions=n, maxIter=iterations).fit(df)
+
+
+def nearest_terms(terms: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` other terms with the highest cosine similarity to each term, ties by term.
+
+    ``terms`` has ``term`` and ``bucket``, ``vectors`` one ``vector`` for each bucket. Terms of a bucket
+    share its vector, so the search runs once per bucket, against the first ``k + 1`` terms of
+    every bucket: its cost is bounded by the number of buckets, however many terms there are.
+    """
+    firsts = F.slice(F.array_sort(F.collect_list("term")), 1, k + 1)
+    numbered = F.row_number().over(Window.partitionBy("bucket").orderBy("term"))
+    buckets = terms.withColumn("_place", numbered).where(F.col("_place") <= k + 1).groupBy("bucket").agg(firsts.alias("names")).join(vectors, "bucket")
+    entries = stored(buckets)
+    table = entries.toArrow()
+    if not table.num_rows:
+        return terms.select("term", F.lit(1).alias("rank"), F.col("term").alias("related_term"), F.lit(0.0).alias("similarity")).limit(0)
+    names = [(name, i) for i, own in enumerate(table["names"].to_pylist()) for name in own]
+    names.sort()
+    every = np.array(table["vector"].to_pylist())
+    every /= np.maximum(np.linalg.norm(every, axis=1, keepdims=True), 1e-300)
+    shared = terms.sparkSession.sparkContext.broadcast(([name for name, _ in names], every[[i for _, i in names]]))
+
+    def search(batches):
+        names, every = shared.value
+        for batch in batches:
+            found = []
+            for vector in batch.column("vector").to_pylist():
+                own = np.array(vector) / max(np.linalg.norm(vector), 1e-300)
+                near = -np.round(every @ own, 12)
+                last = np.partition(near, min(k, len(near) - 1))[min(k, len(near) - 1)]
+                places = np.flatnonzero(near <= last)
+                places = places[np.argsort(near[places], kind="stable")][: k + 1]
+                found.append([{"related_term": names[i], "similarity": -near[i]} for i in places])
+            kind = pa.list_(pa.struct([("related_term", pa.string()), ("similarity", pa.float64())]))
+            yield pa.RecordBatch.from_arrays([batch.column("bucket"), pa.array(found, kind)], ["bucket", "near"])
+
+    near = entries.select("bucket", "vector").repartition("bucket").mapInArrow(search, "bucket string, near array<struct<related_term string, similarity double>>")
+    others = F.slice(F.filter("near", lambda other: other["related_term"] != F.col("term")), 1, k)
+    ranked = terms.join(near, "bucket").select("term", F.posexplode(others).alias("_place", "_other"))
+    return ranked.select("term", (F.col("_place") + 1).alias("rank"), "_other.*")

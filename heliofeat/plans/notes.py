@@ -9,6 +9,9 @@ null while the note is unchecked (unreviewed).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -169,11 +172,36 @@ SELECT c.note_id, c.term, c.n::DOUBLE AS count FROM c JOIN v USING (term)
 
 def note_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-dimensional skip-gram vectors; each note gets the mean of its tokens' vectors."""
-    tokens = regex_tokens(_notes(spark, tables_dir)).select("note_id", "tokens")
+    tokens = regex_tokens(_notes(spark, tables_dir)).select("note_id", text.token_buckets(F.col("tokens"), HASH_BUCKETS).alias("tokens"))
     model = text.fit_word_vectors(tokens, "tokens", size=3, min_count=0, seed=42)
     return model.transform(tokens).select("note_id", to_array("_w2v").alias("vector"))
 
 
+TERM_NOTES = 5
+
+
+def related_terms(notes: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` terms used most like each term, by word vectors.
+
+    A term is a word without digits found in at least ``TERM_NOTES`` notes. The vectors belong to hash
+    buckets of the words, so the model's size does not depend on the number of words.
+    """
+    spelled = F.filter(words(F.col("text")), lambda word: ~word.rlike(r"\p{N}"))
+    rows = stored(notes.select(spelled.alias("_words")).where(F.size("_words") > 0))
+    found = rows.select(F.explode(F.array_distinct("_words")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    terms = found.where(F.col("n") >= TERM_NOTES).select("term", text.token_buckets(F.array("term"), HASH_BUCKETS)[0].alias("bucket"))
+    if rows.isEmpty():
+        return terms.selectExpr("term", "1 AS rank", "term AS related_term", "0.0D AS similarity")
+    model = text.fit_word_vectors(rows.select(text.token_buckets(F.col("_words"), HASH_BUCKETS).alias("_buckets")), "_buckets", size=32, iterations=5)
+    vectors = model.getVectors().select(F.col("word").alias("bucket"), to_array("vector").alias("vector"))
+    return text.nearest_terms(stored(terms), vectors, k)
+
+
+def note_related_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words used alike in the notes, so that a search for a fault also finds its other names."""
+    return related_terms(_notes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- similarity
 
 def word_shingles(notes: DataFrame) -> DataFrame:
@@ -331,6 +359,47 @@ def fit_fault_classifier(notes: DataFrame) -> PipelineModel:
         train.unpersist()
 
 
+AUDIT_PARTS = 5
+
+
+def audit_labels(notes: DataFrame) -> DataFrame:
+    """Chance of a fault for every reviewed note, by a classifier that saw neither its label nor those of notes with the same words.
+
+    Notes are dealt into parts by a hash of their words; each part is scored by a model of the other parts.
+    ``probability`` is null where all reviewed notes have the same words.
+    """
+    tokens = F.coalesce(words(F.col("text")), F.array().cast("array<string>"))
+    rows = notes.where("fault is not null").select("note_id", "fault", F.col("fault").cast("double").alias("label"), tokens.alias("_words"))
+    rows = stored(rows.withColumn("_hash", F.xxhash64("_words")).withColumn("_part", F.pmod("_hash", F.lit(AUDIT_PARTS))))
+    found = rows.agg(F.collect_set("_part"), F.max("_hash")).head()
+    parts = found[0]
+    if len(parts) == 1:
+        # Few different notes can all fall into one part; one of them then makes its own.
+        rows = rows.withColumn("_part", (F.col("_hash") == found[1]).cast("long"))
+        parts = [0, 1]
+    stages = [NGram(n=2, inputCol="_words", outputCol="_pairs"), SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")]
+    counts = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    features = stored(Pipeline(stages=[*stages, counts]).fit(rows).transform(rows).select("note_id", "fault", "label", "features", "_part"))
+    if not parts:
+        return features.select("note_id", "fault", F.col("label").alias("probability"), F.col("label").alias("doubt"))
+
+    def score(part: int) -> DataFrame:
+        own, others = features.where(F.col("_part") == part), features.where(F.col("_part") != part)
+        labels = {row.label for row in others.select("label").distinct().collect()}
+        if len(labels) > 1:
+            return models.logistic(max_iter=20, reg_param=0.01).fit(others).transform(own).withColumn("probability", models.positive_probability())
+        return own.withColumn("probability", F.lit(labels.pop() if labels else None).cast("double"))
+
+    with ThreadPoolExecutor(AUDIT_PARTS) as fits:
+        scored = [rows.select("note_id", "fault", "probability") for rows in fits.map(score, sorted(parts))]
+    return reduce(DataFrame.union, scored).withColumn("doubt", F.abs(F.col("fault") - F.col("probability")))
+
+
+def note_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed notes with the doubt about their fault label; the most doubtful deserve a second look."""
+    return audit_labels(_notes(spark, tables_dir))
+
+
 def score_notes(model: PipelineModel, notes: DataFrame) -> DataFrame:
     """``(note_id, probability, prediction)`` of a fitted fault classifier."""
     scored = model.transform(notes)

@@ -1,6 +1,6 @@
 """Jobs over daily irradiance profiles (24 hourly Wh/m² values per sensor and day):
 scaling, norms, cosine transform, principal components, vector entries,
-similarity search and the alarm-code vocabulary.
+similarity search, day types and the rules and vocabulary of alarm codes.
 
 Each job takes ``(spark, tables_dir)`` and reads ``daily_profiles``. Unless a job
 says otherwise it uses complete profiles: 24 values, none null or NaN.
@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.functions.arrays import is_complete_width, is_finite_width, to_array, to_vector, vector_entries
-from heliofeat.operators import numeric, similarity, vector_joins, vectors
+from heliofeat.operators import associations, numeric, similarity, vector_joins, vectors
 from heliofeat.tables import fresh_dir, read_table, stored
 
 HOURS = 24
@@ -273,3 +274,63 @@ def forecast_afternoons(profiles: DataFrame) -> DataFrame:
 def profile_analogue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Afternoon energy of every day, forecast from the five most similar mornings of earlier months."""
     return forecast_afternoons(_profiles(spark, tables_dir))
+
+
+def imply_alarms(profiles: DataFrame) -> DataFrame:
+    """Alarm codes that imply another one on the same day, from each sensor's latest profile of a day."""
+    latest = F.max_by("alarm_codes", F.struct("computed_at", "profile_id")).alias("alarm_codes")
+    days = profiles.groupBy("sensor_id", "day_start").agg(latest).where("alarm_codes is not null")
+    found = associations.rules(days, "alarm_codes", min_support=(1, 100), min_confidence=(1, 2))
+    return found.select(F.array_join("antecedent", ",").alias("antecedent"), "consequent", F.col("n").alias("n_days"), "support", "confidence", "lift")
+
+
+def alarm_code_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarm codes that point to other codes of the same day, to trace alarms to a common cause."""
+    return imply_alarms(_profiles(spark, tables_dir))
+
+
+ALARM_RULES_SQL = """
+WITH d AS (SELECT list_distinct(alarm_codes) AS codes FROM daily_profiles
+           QUALIFY row_number() OVER (PARTITION BY sensor_id, day_start ORDER BY computed_at DESC, profile_id DESC) = 1),
+k AS (SELECT row_number() OVER () AS day, codes FROM d WHERE codes IS NOT NULL),
+t AS (SELECT count(*) AS days FROM k),
+e AS (SELECT day, unnest(codes) AS code FROM k),
+a AS (SELECT day, code AS x, NULL AS y FROM e
+      UNION ALL SELECT e.day, e.code, f.code FROM e JOIN e f ON e.day = f.day AND e.code < f.code),
+l AS (SELECT x, y, count(*) AS n FROM a GROUP BY x, y),
+r AS (SELECT code, count(*) AS n FROM e GROUP BY code),
+b AS (SELECT a.x, a.y, e.code, count(*) AS n FROM a JOIN e ON a.day = e.day AND e.code <> a.x AND e.code IS DISTINCT FROM a.y GROUP BY ALL)
+SELECT concat_ws(',', b.x, b.y) AS antecedent, b.code AS consequent, b.n AS n_days, b.n / days AS support,
+       b.n / l.n AS confidence, b.n / l.n / (r.n / days) AS lift
+FROM b JOIN l ON l.x = b.x AND l.y IS NOT DISTINCT FROM b.y JOIN r ON r.code = b.code CROSS JOIN t
+WHERE 100 * b.n >= days AND 2 * b.n >= l.n
+"""
+
+
+def sort_days(profiles: DataFrame, types: int = 5) -> DataFrame:
+    """Daily curves in groups of like ones, numbered from dark to clear, with the distance to the group's mean curve."""
+    days = profiles.where(is_finite_width(F.col("hourly_wh"), HOURS)).select("profile_id", "hourly_wh")
+    curves = stored(days.groupBy("hourly_wh").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+    few = curves.limit(types + 1).collect()
+    if len(few) > types:
+        # Centres drawn from different curves are different, as the fit requires.
+        clusters = KMeans(k=types, initMode="random", featuresCol="_curve", predictionCol="_group", weightCol="_weight", maxIter=100, tol=1e-3, seed=5)
+        vector = to_vector(F.col("hourly_wh"))
+        grouped = clusters.fit(curves.withColumn("_curve", vector)).transform(days.withColumn("_curve", vector)).drop("_curve")
+    else:
+        groups = profiles.sparkSession.createDataFrame([(row.hourly_wh, i) for i, row in enumerate(few)], "hourly_wh array<double>, _group int")
+        grouped = days.join(F.broadcast(groups), "hourly_wh")
+    grouped = stored(grouped)
+    means = grouped.groupBy("_group").agg(F.array(*[F.avg(F.col("hourly_wh")[h]) for h in range(HOURS)]).alias("_mean"))
+    ranked = sorted(means.collect(), key=lambda row: (sum(row["_mean"]), row["_group"]))
+    numbered = [(row["_group"], number, row["_mean"]) for number, row in enumerate(ranked)]
+    by_type = profiles.sparkSession.createDataFrame(numbered, "_group int, day_type int, _mean array<double>")
+    squares = F.zip_with("hourly_wh", "_mean", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    # One row for each of the few types.
+    return grouped.join(F.broadcast(by_type), "_group").select("profile_id", "day_type", distance.alias("distance"))
+
+
+def profile_day_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day type of every daily curve, from 0 (dark) to 4 (clear)."""
+    return sort_days(_profiles(spark, tables_dir))
