@@ -23,6 +23,9 @@ from heliofeat.tables import fresh_dir, read_table, stored
 HOURS = 24
 # Distance in Wh/m² under which two days count as alike.
 SIMILAR_DAY_DISTANCE = 60.0
+# Hours that part a day, and a morning, into three times of similar variation.
+DAY_PARTS = [0, 10, 14, 24]
+MORNING_PARTS = [0, 8, 10, 12]
 
 
 def clear_sky_curve() -> list[float]:
@@ -199,9 +202,6 @@ SELECT c.profile_id, c.code AS alarm_code, c.n::DOUBLE AS count FROM c JOIN v US
 
 # Distance in Wh/m² under which a day may share the fault of another.
 FAULT_LIKE_DISTANCE = 150.0
-# Hours that part a day, and a morning, into three times of similar variation.
-DAY_PARTS = [0, 10, 14, 24]
-MORNING_PARTS = [0, 8, 10, 12]
 
 
 def fault_lookalikes(profiles: DataFrame, notes: DataFrame) -> DataFrame:
@@ -259,13 +259,13 @@ def forecast_afternoons(profiles: DataFrame) -> DataFrame:
         own = days.where(F.col("month") == month)
         if before:
             found.append(index.nearest(own.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), ANALOGUES))
-        index.add(own.drop("month"), month)
+        index.add(own.drop("month"), month, "afternoon_wh")
     nothing = "profile_id bigint, analogue_ids array<bigint>, farthest double, forecast_wh double"
     forecasts = spark.createDataFrame([], nothing)
     if found:
-        by_day = reduce(DataFrame.union, found).select("query_id", "rank", "id", "distance", "afternoon_wh").groupBy(F.col("query_id").alias("profile_id"))
+        by_day = reduce(DataFrame.union, found).groupBy(F.col("query_id").alias("profile_id"))
         nearest_first = F.transform(F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda x: x["id"])
-        forecasts = by_day.agg(nearest_first.alias("analogue_ids"), F.max("distance").alias("farthest"), F.avg("afternoon_wh").alias("forecast_wh"))
+        forecasts = by_day.agg(nearest_first.alias("analogue_ids"), F.max("distance").alias("farthest"), F.avg("number").alias("forecast_wh"))
     joined = days.select(F.col("id").alias("profile_id"), F.col("afternoon_wh").alias("actual_wh")).join(forecasts, "profile_id", "left")
     ids = F.coalesce("analogue_ids", F.array().cast("array<bigint>")).alias("analogue_ids")
     return joined.select("profile_id", ids, "farthest", "forecast_wh", "actual_wh")
