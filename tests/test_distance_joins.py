@@ -40,6 +40,21 @@ def test_set_join_finds_all_pairs(spark, sets, distance):
     assert got == pytest.approx(expected) and got
 
 
+def test_sketches_differ_in_no_more_bits_than_the_sets_in_elements(spark, sets):
+    table, ids = _as_table(spark, sets, "a")
+    rows = set_joins._prefixes(table, "a", set_joins._frequencies(table), 0.5).collect()
+    sketch = {r.id: [r[f"sketch_{i}"] for i in range(set_joins.SKETCH_WORDS)] for r in rows}
+    differing = lambda i, j: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(sketch[i], sketch[j]))
+    assert all(differing(i, j) <= len(s ^ t) for s, i in ids.items() for t, j in ids.items())
+    assert differing(*list(ids.values())[:2]) > 0
+
+
+def test_pairs_within_one_table_of_sets(spark, sets):
+    table, ids = _as_table(spark, sets, "a")
+    got = {(r.a, r.b): r.distance for r in set_joins.closer_than(table, table.withColumnRenamed("a", "b"), "a", "b", 0.5, once=True).collect()}
+    assert got == pytest.approx({(i, j): d for s, i in ids.items() for t, j in ids.items() if i < j and (d := jaccard(s, t)) < 0.5}) and got
+
+
 def test_nearest_sets(spark, sets):
     (left, a), (right, b) = _as_table(spark, sets[:40], "a"), _as_table(spark, sets[40:], "b")
     got = {(r.a, r["rank"]): (pytest.approx(r.distance), r.member) for r in set_joins.nearest_sets(left, right.select("elements", F.array("b").alias("members")), "a", 3, 0.7).collect()}
@@ -70,6 +85,27 @@ def test_vector_join_finds_all_pairs(spark, points):
     assert got == pytest.approx({(i, 80 + j): distance[i, j] for i, j in np.argwhere(distance < 60)}) and got
 
 
+def _steps(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_near_vectors_leave_the_comparison(spark, points):
+    """Nothing is shuffled behind the comparison: neither candidates nor found pairs."""
+    left, right = _vector_table(spark, points[:80], 0, ["a", "v"]), _vector_table(spark, points[80:], 80, ["b", "v"])
+    plan = _steps(vector_joins.closer_than(left, right, "a", "b", "v", [0, 3, 6, 9], 60.0))
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
+
+
+def test_pairs_within_one_table(spark, points):
+    """Also where an array has infinite values, and where all rows fall into one cell."""
+    odd = np.concatenate([points, [[np.inf] * 9, [np.inf] * 9, [1e200] * 9]])
+    distance = np.linalg.norm(points[:, None] - points[None], axis=2)
+    expected = {(i, j): distance[i, j] for i, j in np.argwhere(distance < 60) if i < j} | {(len(points), len(points) + 1): 0}
+    for width in (60.0, 1e9):
+        pairs = vector_joins.pairs_within(_vector_table(spark, odd, 0, ["id", "v"]), "id", "v", [0, 3, 6, 9], 60.0, ["a", "b"], width)
+        assert {(r.a, r.b): r.distance for r in pairs.collect()} == pytest.approx(expected)
+
+
 def test_index_grows_by_batches(spark, points):
     index = vector_joins.VectorIndex(spark, fresh_dir(spark, "index"), [0, 3, 6, 9], 10.0)
     queries = _vector_table(spark, points[-60:], 0, ["query_id", "query"])
