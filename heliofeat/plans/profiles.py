@@ -139,7 +139,7 @@ def profile_similarity_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of profiles closer than 60 Wh/m², such as similar days or recomputed copies."""
     df = complete_profiles(spark, tables_dir)
     return similarity.euclidean_threshold_join(
-        df, "profile_id", "hourly_wh", SIMILAR_DAY_DISTANCE, "profile_id_a", "profile_id_b"
+        df, "profile_id", "hourly_wh", SIMILAR_DAY_DISTANCE, "profile_id_a", "profile_id_b", parts=DAY_PARTS
     )
 
 
