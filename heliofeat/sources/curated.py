@@ -7,11 +7,12 @@ keeps, per measurement, the delivery with the latest ``received_at`` and, among
 equal arrival times, the larger ``reading_id``; every column is that delivery's
 stored value.
 
-The merge is an aggregate keyed by ``(sensor_id, pk)`` with ``max_by`` over the
+The latest delivery of a batch is found by an aggregate keyed by ``(sensor_id, pk)`` with ``max_by`` over the
 arrival order, so it combines map-side before the shuffle and never gathers a
 key's deliveries into a list. Because "latest wins" is associative,
 commutative and idempotent, the result does not depend on row order or on how
 deliveries are cut into batches, and re-applying a batch changes nothing.
+Stored rows are compared by key and arrival only; those that stay are copied without a shuffle.
 
 Storage: each merge that changes a row writes a complete new snapshot into a folder of its own
 under ``<root>/snapshots`` and then appends one row (version, folder) to
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.tables import stored
@@ -76,12 +77,29 @@ def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(head["path"]).select(*COLUMNS)
 
 
+def _same_measurement(a: str, b: str) -> Column:
+    return F.col(f"{a}.sensor_id").eqNullSafe(F.col(f"{b}.sensor_id")) & F.col(f"{a}.pk").eqNullSafe(F.col(f"{b}.pk"))
+
+
 def newer_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The latest incoming delivery of each measurement that is new or newer than the stored one."""
-    new, old = latest_per_measurement(incoming).alias("new"), current.alias("old")
-    same = F.col("new.sensor_id").eqNullSafe(F.col("old.sensor_id")) & F.col("new.pk").eqNullSafe(F.col("old.pk"))
+    """The latest incoming delivery of each measurement that is new or newer than the stored one; ``replaces`` tells which."""
+    new = latest_per_measurement(incoming).alias("new")
+    old = current.select(*KEY, "received_at", "reading_id", F.lit(True).alias("stored")).alias("old")
     order = lambda side: F.struct(F.col(f"{side}.received_at"), F.col(f"{side}.reading_id"))
-    return new.join(old, same & (order("old") >= order("new")), "left_anti")
+    replaces = F.coalesce(F.col("old.stored"), F.lit(False))
+    joined = new.join(old, _same_measurement("new", "old"), "left").where(~replaces | (order("old") < order("new")))
+    return joined.select("new.*", replaces.alias("replaces"))
+
+
+# Replaced rows up to this number are sent to every executor, so that the stored rows stay where they are.
+FEW_REPLACED = 500_000
+
+
+def _without_replaced(current: DataFrame, changes: DataFrame) -> DataFrame:
+    replaced = changes.where("replaces").select(*KEY)
+    if replaced.count() <= FEW_REPLACED:
+        replaced = F.broadcast(replaced)
+    return current.alias("old").join(replaced.alias("new"), _same_measurement("old", "new"), "left_anti")
 
 
 def merge_deliveries(spark: SparkSession, root: str, batch: DataFrame) -> int:
@@ -100,7 +118,7 @@ def merge_deliveries(spark: SparkSession, root: str, batch: DataFrame) -> int:
         changes = stored(newer_deliveries(current, incoming))
         if changes.isEmpty():
             return version
-        merged = latest_per_measurement(current.unionByName(changes))
+        merged = _without_replaced(current, changes).unionByName(changes.drop("replaces"))
     new_version = 1 if version is None else version + 1
     path = f"{_snapshots(root)}/v{new_version:08d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("error").parquet(path)

@@ -38,6 +38,17 @@ def test_older_delivery_never_replaces_newer_and_reruns_change_nothing(spark, wo
     assert kept.time == " pm" and kept.temperature is None and str(kept.solarpower) == "nan"
 
 
+def test_merge_leaves_stored_rows_where_they_are(spark, workdir):
+    """Only the changes of a batch are shuffled, not the whole table; here for a replaced, a new and an old delivery."""
+    row = lambda reading, pk, day: (reading, 7, 1001, pk, "2026-06-01 10:00:00", "AM", 20.0, 100.0, 0.1, f"2026-06-{day} 10:00:04")
+    stored = deliveries(spark, [row(1, 1.0, "02"), row(2, 2.0, "05"), row(3, 3.0, "02")]).select(*curated.COLUMNS)
+    changes = curated.newer_deliveries(stored, deliveries(spark, [row(4, 1.0, "03"), row(5, 2.0, "04"), row(6, 4.0, "03")]))
+    assert {(r.reading_id, r.replaces) for r in changes.collect()} == {(4, True), (6, False)}
+    kept = curated._without_replaced(stored, changes.localCheckpoint())
+    assert {r.reading_id for r in kept.collect()} == {2, 3}
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_restarted_stream_with_saved_model_scores_as_the_batch_does(spark, workdir):
     # Made-up technician notes; fault is null for the unreviewed ones.
     texts = [
