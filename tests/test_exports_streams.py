@@ -173,6 +173,20 @@ def test_streams_over_groups_with_restart_match_batch(spark, workdir):
     assert got == expected_status()
 
 
+def test_many_small_files_make_one_batch(spark, workdir):
+    """Sixty made-up exports of one line each."""
+    landing = f"{workdir}/small"
+    os.makedirs(landing)
+    for i in range(60):
+        with open(f"{landing}/pyr_PYR-1001_20260601_{i}_noheader.csv", "w") as out:
+            out.write("20.5,1.5,0.1,AM,1")
+    stations = spark.createDataFrame([("PYR-1001",)], "station_code string")
+    clean, bad, cp = (f"{workdir}/{name}" for name in ("small-clean", "small-bad", "small-cp"))
+    export_streams.validation_writer(spark, landing, stations, clean, bad, cp).trigger(availableNow=True).start().awaitTermination()
+    found = spark.read.parquet(clean)
+    assert found.count() == 60 and found.select("batch_id").distinct().count() == 1
+
+
 def test_dedup_stream_keeps_one_row_per_transmission(spark, workdir):
     # Made-up deliveries: transmission 2 repeated, 3 a resend of 1's measurement.
     rows = [
