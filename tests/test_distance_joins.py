@@ -116,6 +116,15 @@ def test_index_grows_by_batches(spark, points):
         assert got == pytest.approx({(i, j + 1): distance[i, j] for i in range(60) for j in range(distance.shape[1])})
 
 
+def test_index_returns_the_number_of_each_row(spark, points):
+    """Nothing is joined behind the search, which leaves only the nearest rows of each query."""
+    index = vector_joins.VectorIndex(spark, fresh_dir(spark, "index"), [0, 3, 6, 9], 10.0)
+    rows = _vector_table(spark, points[:100], 0, ["id", "vector"]).withColumn("energy", F.col("id") * 2.0)
+    index.add(rows, "a", "energy")
+    found = index.nearest(_vector_table(spark, points[:100], 0, ["query_id", "query"]), 1).collect()
+    assert {(r.query_id, r.id, r.number, r.distance) for r in found} == {(i, i, 2.0 * i, 0.0) for i in range(100)}
+
+
 def test_notes_near_reviewed_ones(spark, sf001, duck):
     assert_same_rows(notes.note_review_carry_over(spark, sf001), duck, notes.REVIEW_CARRY_OVER_SQL)
 
