@@ -37,7 +37,7 @@ BLOCK = "ids array<long>, numbers array<double>, vectors array<double>, low arra
 def _curve(projections: list[Column], width: float) -> Column:
     """Place on a Z-order curve through cells of ``width``: most rows near each other on it are near along all projections."""
     middle = 1 << (PLACE_BITS - 1)
-    places = [F.greatest(F.lit(0), F.least(F.lit(2 * middle - 1), F.floor(p / width) + middle)) for p in projections]
+    places = [F.greatest(F.lit(-middle), F.least(F.lit(middle - 1), F.floor(p / width))) + middle for p in projections]
     bits = [
         F.shiftleft(F.shiftright(place, bit).bitwiseAND(F.lit(1)).cast("long"), bit * len(places) + i)
         for i, place in enumerate(places)
