@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeat.functions.arrays import is_complete_width, is_finite_width, to_array, to_vector, vector_entries
-from heliofeat.operators import associations, numeric, similarity, vector_joins, vectors
+from heliofeat.operators import associations, numeric, similarity, vector_cells, vector_joins, vectors
 from heliofeat.tables import fresh_dir, read_table, stored
 
 HOURS = 24
 # Distance in Wh/m² under which two days count as alike.
 SIMILAR_DAY_DISTANCE = 60.0
-# Hours that part a day, and a morning, into three times of similar variation.
+# Hours that part a day into three times of similar variation.
 DAY_PARTS = [0, 10, 14, 24]
-MORNING_PARTS = [0, 8, 10, 12]
 
 
 def clear_sky_curve() -> list[float]:
@@ -233,8 +232,6 @@ SELECT * FROM d WHERE distance < {FAULT_LIKE_DISTANCE}
 
 MORNING_HOURS = 12
 ANALOGUES = 5
-# Mornings this close, in Wh/m², are looked up first.
-LIKE_MORNING = 60.0
 
 
 def forecast_afternoons(profiles: DataFrame) -> DataFrame:
@@ -252,23 +249,24 @@ def forecast_afternoons(profiles: DataFrame) -> DataFrame:
             total.alias("afternoon_wh"),
         )
     )
-    index = vector_joins.VectorIndex(spark, fresh_dir(spark, "mornings"), MORNING_PARTS, LIKE_MORNING)
-    found = []
+    index = vector_cells.CellIndex(spark, fresh_dir(spark, "mornings"), vector_cells.pick_centres(days, "id", "vector"))
+    forecasts = spark.createDataFrame([], "query_id bigint, near array<struct<distance: double, id: bigint, number: double>>")
     months = sorted(month for (month,) in days.select("month").distinct().collect())
     for before, month in zip([None, *months], months):
         own = days.where(F.col("month") == month)
         if before:
-            found.append(index.nearest(own.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), ANALOGUES))
-        index.add(own.drop("month"), month, "afternoon_wh")
-    nothing = "profile_id bigint, analogue_ids array<bigint>, farthest double, forecast_wh double"
-    forecasts = spark.createDataFrame([], nothing)
-    if found:
-        by_day = reduce(DataFrame.union, found).groupBy(F.col("query_id").alias("profile_id"))
-        nearest_first = F.transform(F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda x: x["id"])
-        forecasts = by_day.agg(nearest_first.alias("analogue_ids"), F.max("distance").alias("farthest"), F.avg("number").alias("forecast_wh"))
-    joined = days.select(F.col("id").alias("profile_id"), F.col("afternoon_wh").alias("actual_wh")).join(forecasts, "profile_id", "left")
-    ids = F.coalesce("analogue_ids", F.array().cast("array<bigint>")).alias("analogue_ids")
-    return joined.select("profile_id", ids, "farthest", "forecast_wh", "actual_wh")
+            forecasts = forecasts.union(index.nearest(own.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), ANALOGUES))
+        if month != months[-1]:
+            index.add(own, month, "afternoon_wh")
+    joined = days.join(forecasts, F.col("id") == F.col("query_id"), "left")
+    energy = F.aggregate("near", F.lit(0.0), lambda sum_wh, x: sum_wh + x["number"]) / F.size("near")
+    return joined.select(
+        F.col("id").alias("profile_id"),
+        F.coalesce(F.col("near")["id"], F.array().cast("array<bigint>")).alias("analogue_ids"),
+        F.element_at("near", -1)["distance"].alias("farthest"),
+        energy.alias("forecast_wh"),
+        F.col("afternoon_wh").alias("actual_wh"),
+    )
 
 
 def profile_analogue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from heliofeat.operators import set_joins, vector_joins
+from heliofeat.operators import set_joins, vector_cells, vector_joins
 from heliofeat.plans import notes, profiles
 from heliofeat.tables import fresh_dir
 from tests.helpers import assert_same_rows
@@ -125,6 +126,41 @@ def test_index_returns_the_number_of_each_row(spark, points):
     assert {(r.query_id, r.id, r.number, r.distance) for r in found} == {(i, i, 2.0 * i, 0.0) for i in range(100)}
 
 
+def _nearest_rows(points, queries, ids, k):
+    """The nearest ids of each query by comparing all, ties by smaller id."""
+    distance = np.sqrt(((queries[:, None] - points[None]) ** 2).sum(axis=2))
+    return [[int(ids[j]) for j in np.lexsort([ids, row])[:k]] for row in distance]
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_cell_index_is_exact(spark, points, few):
+    """Also with many copies, with cells that hold less than wanted, and far from all centres."""
+    points = np.concatenate([points, np.repeat(points[5:6], 40, axis=0)])
+    table = _vector_table(spark, points, 0, ["id", "vector"]).withColumn("energy", F.col("id") * 2.0)
+    index = vector_cells.CellIndex(spark, fresh_dir(spark, "cells"), vector_cells.pick_centres(table, "id", "vector", cell=12), few)
+    queries = table.select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
+    for end, batch in ((3, "a"), (200, "b"), (200, "b"), (len(points), "c")):
+        index.add(table.where(F.col("id").between({"a": 0, "b": 3, "c": 200}[batch], end - 1)), batch, "energy")
+        got = {r.query_id: r.near for r in index.nearest(queries, 5).collect()}
+        assert [[x.id for x in got[i]] for i in range(len(points))] == _nearest_rows(points[:end], points, np.arange(end), 5)
+        assert all(x.number == 2.0 * x.id for near in got.values() for x in near)
+
+
+def test_queries_visit_few_cells(spark):
+    """However many rows there are, a query meets the rows of its own surroundings only."""
+    draw = np.random.default_rng(3)
+    visits = []
+    for rows in (4_000, 16_000):
+        points = draw.uniform(0, 100, (rows, 3))
+        centres = points[:rows // 100]
+        squares = vector_cells._squares(points[:300], points)
+        reach = np.sqrt(np.maximum(np.partition(squares, 5, axis=1)[:, 5], 0))
+        seen = vector_cells._squares(points[:300], centres).argmin(axis=1)
+        batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(reach), pa.array(seen), pa.array(points[:300].tolist())], ["query_id", "reach", "seen", "query"])
+        visits.append(sum(b.num_rows for b in vector_cells._cells_within_reach(centres, np.arange(len(centres)))([batch])) / 300)
+    assert max(visits) < 8
+
+
 def test_notes_near_reviewed_ones(spark, sf001, duck):
     assert_same_rows(notes.note_review_carry_over(spark, sf001), duck, notes.REVIEW_CARRY_OVER_SQL)
 
