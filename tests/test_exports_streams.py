@@ -187,6 +187,21 @@ def test_many_small_files_make_one_batch(spark, workdir):
     assert found.count() == 60 and found.select("batch_id").distinct().count() == 1
 
 
+def test_small_files_are_listed_together(spark, workdir):
+    """No step of the stream takes a task for each file; made-up exports of one line each."""
+    landing, files = f"{workdir}/listed", 2 * export_streams.LISTING_TASKS
+    os.makedirs(landing)
+    for i in range(files):
+        with open(f"{landing}/pyr_PYR-1001_20260601_{i}_noheader.csv", "w") as out:
+            out.write("20.5,1.5,0.1,AM,1")
+    query = export_streams.declared_ingest_writer(spark, landing, f"{workdir}/listed-out", f"{workdir}/listed-cp").trigger(availableNow=True).start()
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= export_streams.LISTING_TASKS
+    assert spark.read.parquet(f"{workdir}/listed-out").count() == files
+
+
 def test_dedup_stream_keeps_one_row_per_transmission(spark, workdir):
     # Made-up deliveries: transmission 2 repeated, 3 a resend of 1's measurement.
     rows = [
