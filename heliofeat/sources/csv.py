@@ -25,6 +25,13 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
     return underscore_names(spark.read.csv(path, header=header, inferSchema=True))
 
 
+def drop_registered(spark: SparkSession, name: str) -> None:
+    """Drop the table or view of that name, if there is one; files that it reads stay in place."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
+
 def register_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str, header: bool) -> DataFrame:
     """(Re)register an external CSV table with a declared schema and return it.
 
@@ -32,7 +39,7 @@ def register_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: st
     ``header`` true the first line of every file is skipped, so it must only be
     set for files that have one. Dropping the table leaves the files in place.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_registered(spark, name)
     location = path.replace("'", "\\'")
     flag = "true" if header else "false"
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING CSV OPTIONS (path '{location}', header '{flag}')")
